@@ -1,0 +1,29 @@
+"""Size-checked broadcasting.
+
+A dimension is broadcast only after its size is confirmed below a limit, so a
+stop list that grows beyond expectations falls back to a shuffle join instead
+of overwhelming executors. The check runs the small side once (a count over a
+table of a few thousand rows) and caches nothing on the driver.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast without question. Stop lists and route lists are
+# a few tens of thousands of rows at most (about 13,000 for a 400-route city).
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``row_limit`` rows, else ``df`` unchanged.
+
+    Counting stops at ``row_limit + 1`` rows, so the check is cheap even when the
+    side turns out to be large.
+    """
+    n = df.limit(row_limit + 1).count()
+    return F.broadcast(df) if n <= row_limit else df
+
+
+__all__ = ["BROADCAST_ROW_LIMIT", "broadcast_if_small"]
