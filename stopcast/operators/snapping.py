@@ -62,8 +62,9 @@ def snap_to_stops(
     """One row per (trip, fix time): the candidate stop of least distance.
 
     Ties go to the lower ``sequence`` (so a loop route's repeated first stop
-    loses), then to a fixed order of the remaining report columns, which makes
-    the choice deterministic when different reports share a key. Candidates with
+    loses), then to a fixed order of the remaining report columns and of the
+    stop columns, which makes the choice deterministic when different reports
+    share a key or a stop list repeats a stop under another name. Candidates with
     a NULL or NaN distance are ignored. ``max_distance_m`` optionally prunes
     candidates farther than that radius (arrival extraction uses the arrival
     radius, which never changes which arrivals are found).
@@ -77,11 +78,11 @@ def snap_to_stops(
     if max_distance_m is not None:
         valid = valid & (F.col(DISTANCE) <= F.lit(float(max_distance_m)))
     cand = cand.where(valid)
-    tie_break = [c for c in SNAPPED_PING_COLUMNS if c not in (*trip_keys, time_col)]
+    tie_break = [c for c in SNAPPED_PING_COLUMNS if c in cand.columns and c not in (*trip_keys, time_col)]
     w = Window.partitionBy(*trip_keys, time_col).orderBy(
         F.col(DISTANCE).asc(), F.col("sequence").asc_nulls_last(),
         *[F.col(c).asc_nulls_last() for c in tie_break],
-        F.col("stop_id").asc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in ("stop_id", "stop_lat", "stop_lon", "stop_name")],
     )
     out_cols = [c for c in cand.columns]
     return cand.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").select(*out_cols)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopcast.operators import diagnostics as diag
 from stopcast.operators import filters, quality, snapping, trips
-from stopcast.operators.features import temporal_features
+from stopcast.operators import features as feat
 from stopcast.plans import chain
 from stopcast.plans.inputs import clean_pings, clean_stops, raw_pings
 
@@ -156,7 +156,7 @@ def route_daily_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return trips.link_hourly_profile(temporal_features(chain.links(spark, folder)))
+    return trips.link_hourly_profile(feat.temporal_features(chain.links(spark, folder)))
 
 
 def link_time_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,12 +97,15 @@ def model_location(spark: SparkSession, folder: str, scope: str = "all") -> str:
     return storage.dataset_location(spark, folder, "models", f"travel_time_forest_{scope}")
 
 
-def fitted_forest(spark: SparkSession, folder: str, scope: str = "all") -> PipelineModel:
+def fitted_forest(spark: SparkSession, folder: str, scope: str = "all",
+                  train: DataFrame | None = None) -> PipelineModel:
     """Fit the forest on the training rows once per session, dataset and scope;
-    the fitted model is saved to the shared folder."""
+    the fitted model is saved to the shared folder. ``train`` may supply the
+    training rows (for example read back from a written feature table)."""
     key = (storage.dataset_tag(folder), scope)
     if key not in _FITTED:
-        model = mdl.train_forest(training_rows(spark, folder, scope))
+        rows = train if train is not None else training_rows(spark, folder, scope)
+        model = mdl.train_forest(rows)
         model.write().overwrite().save(model_location(spark, folder, scope))
         _FITTED[key] = model
     return _FITTED[key]
