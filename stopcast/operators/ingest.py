@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from stopcast.functions.clean import clean_to
 from stopcast.schema import PING_COLUMNS, PING_TYPES, STOP_COLUMNS
 
-# Validity rules of a cleaned report, checked in this order; the first failing
-# rule is the quarantine reason.
-PING_RULES = [
+def ping_rules() -> list[tuple[str, F.Column]]:
+    """Validity rules of a cleaned report, checked in this order; the first
+    failing rule is the quarantine reason."""
+    return [
     ("missing_trip_id", F.col("trip_id").isNotNull()),
     ("missing_route_id", F.col("route_id").isNotNull()),
     ("missing_vehicle_timestamp", F.col("vehicle_timestamp").isNotNull()),
@@ -20,15 +21,18 @@ PING_RULES = [
     ("latitude_out_of_range", F.col("latitude").between(-90.0, 90.0)),
     ("longitude_out_of_range", F.col("longitude").between(-180.0, 180.0)),
     ("no_fix_position", ~((F.col("latitude") == 0) & (F.col("longitude") == 0))),
-]
+    ]
 
-STOP_RULES = [
+
+def stop_rules() -> list[tuple[str, F.Column]]:
+    """Validity rules of a cleaned stop row."""
+    return [
     ("missing_route_id", F.col("route_id").isNotNull()),
     ("missing_stop_id", F.col("stop_id").isNotNull()),
     ("missing_sequence", F.col("sequence").isNotNull()),
     ("missing_stop_lat", F.col("stop_lat").isNotNull()),
     ("missing_stop_lon", F.col("stop_lon").isNotNull()),
-]
+    ]
 
 
 def first_failed_rule(rules) -> F.Column:
@@ -47,7 +51,7 @@ def triage_pings(raw: DataFrame) -> DataFrame:
     """
     raw_cols = [F.col(c).alias(f"raw_{c}") for c in PING_COLUMNS]
     cleaned = [clean_to(F.col(c), PING_TYPES[c]).alias(c) for c in PING_COLUMNS]
-    return raw.select(*cleaned, *raw_cols).withColumn("reason", first_failed_rule(PING_RULES))
+    return raw.select(*cleaned, *raw_cols).withColumn("reason", first_failed_rule(ping_rules()))
 
 
 def valid_pings(triaged: DataFrame) -> DataFrame:
@@ -69,7 +73,7 @@ def stop_ingest(clean_stops: DataFrame) -> tuple[DataFrame, DataFrame]:
     distinct valid row is conflicting and all its rows are quarantined.
     """
     distinct = clean_stops.dropDuplicates()
-    triaged = distinct.withColumn("reason", first_failed_rule(STOP_RULES))
+    triaged = distinct.withColumn("reason", first_failed_rule(stop_rules()))
     w = Window.partitionBy("route_id", "sequence")
     valid = triaged.where(F.col("reason").isNull()).withColumn("_versions", F.count(F.lit(1)).over(w))
     keep = valid.where(F.col("_versions") == 1).select(*STOP_COLUMNS)

@@ -58,6 +58,7 @@ def snap_to_stops(
     trip_keys: tuple[str, ...] = ("trip_id",),
     time_col: str = "vehicle_timestamp",
     max_distance_m: float | None = None,
+    partitioned: bool = False,
 ) -> DataFrame:
     """One row per (trip, fix time): the candidate stop of least distance.
 
@@ -67,12 +68,15 @@ def snap_to_stops(
     share a key or a stop list repeats a stop under another name. Candidates with
     a NULL or NaN distance are ignored. ``max_distance_m`` optionally prunes
     candidates farther than that radius (arrival extraction uses the arrival
-    radius, which never changes which arrivals are found).
+    radius, which never changes which arrivals are found). ``partitioned``
+    says the reports are already hash-partitioned by the trip keys (see
+    ``partition_by_trip``), so no second shuffle is added.
     """
     keyed = pings.where(F.col(time_col).isNotNull())
     for k in trip_keys:
         keyed = keyed.where(F.col(k).isNotNull())
-    keyed = partition_by_trip(keyed, trip_keys)
+    if not partitioned:
+        keyed = partition_by_trip(keyed, trip_keys)
     cand = candidate_stops(keyed, stops)
     valid = F.col(DISTANCE).isNotNull() & ~F.isnan(F.col(DISTANCE))
     if max_distance_m is not None:

@@ -10,25 +10,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stopcast.operators.filters import dedup_pings, filter_schedule, filter_valid_routes
-from stopcast.operators.snapping import snap_to_stops
+from pyspark.sql import functions as F
+
+from stopcast.operators.snapping import partition_by_trip, snap_to_stops
 from stopcast.operators.trips import ARRIVAL_RADIUS_M, extract_arrivals, link_history, link_travel_times
 from stopcast.plans.inputs import clean_pings, clean_stops
 
 
 def prepared_pings(spark: SparkSession, folder: str, exploration_filters: bool = False,
                    schedule_only: bool = False) -> DataFrame:
+    """Cleaned reports, hash-partitioned by trip, with the requested filters.
+
+    With the exploration filters, whole-row dedup runs after the trip
+    repartition: its clustering (all columns) is implied by the trip
+    partitioning, so filters, dedup, snapping and every later window share one
+    shuffle. Reports without a trip or fix time cannot be snapped and are
+    dropped before the shuffle.
+    """
     pings = clean_pings(spark, folder)
     if exploration_filters or schedule_only:
         pings = filter_schedule(pings)
     if exploration_filters:
-        pings = dedup_pings(filter_valid_routes(pings, clean_stops(spark, folder)))
+        pings = filter_valid_routes(pings, clean_stops(spark, folder))
+    pings = pings.where(F.col("trip_id").isNotNull() & F.col("vehicle_timestamp").isNotNull())
+    pings = partition_by_trip(pings)
+    if exploration_filters:
+        pings = dedup_pings(pings)
     return pings
 
 
 def snapped(spark: SparkSession, folder: str, exploration_filters: bool = False,
             schedule_only: bool = False, max_distance_m: float | None = None) -> DataFrame:
     pings = prepared_pings(spark, folder, exploration_filters, schedule_only)
-    return snap_to_stops(pings, clean_stops(spark, folder), max_distance_m=max_distance_m)
+    return snap_to_stops(pings, clean_stops(spark, folder), max_distance_m=max_distance_m, partitioned=True)
 
 
 def arrivals(spark: SparkSession, folder: str, exploration_filters: bool = False,

@@ -23,21 +23,32 @@ from stopcast.schema import LABEL, PREDICTORS
 _FITTED: dict[tuple[str, str], PipelineModel] = {}
 
 
+def shared_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links materialised once (checkpoint in the shared folder): they feed both
+    the history aggregate and the join that attaches it."""
+    return storage.checkpointed(chain.links(spark, folder))
+
+
 def temporal_features(spark: SparkSession, folder: str) -> DataFrame:
     return feat.temporal_features(chain.links(spark, folder))
 
 
 def join_history(spark: SparkSession, folder: str) -> DataFrame:
-    links = chain.links(spark, folder)
+    links = shared_links(spark, folder)
     return feat.join_history(links, link_history(links))
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.feature_table(chain.links(spark, folder))
+    return feat.feature_table(shared_links(spark, folder))
+
+
+def shared_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table materialised once, for queries that scan it several times."""
+    return storage.checkpointed(feature_table(spark, folder))
 
 
 def feature_table_train_scope(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.feature_table_train_scope(chain.links(spark, folder))
+    return feat.feature_table_train_scope(shared_links(spark, folder))
 
 
 def split_by_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +68,7 @@ def sample_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return _quality_report(feature_table(spark, folder))
+    return _quality_report(shared_features(spark, folder))
 
 
 def link_delay_anomalies(spark: SparkSession, folder: str, z_threshold: float = 3.0) -> DataFrame:
@@ -78,7 +89,7 @@ def link_delay_anomalies(spark: SparkSession, folder: str, z_threshold: float =
 def model_rows(spark: SparkSession, folder: str, scope: str = "all") -> DataFrame:
     """Deduplicated feature rows with ``split``: history over all links or training links only."""
     if scope == "all":
-        return mdl.prepare_train_test(feature_table(spark, folder))
+        return mdl.prepare_train_test(shared_features(spark, folder))
     if scope == "train":
         f = feature_table_train_scope(spark, folder).drop("is_train")
         return mdl.prepare_train_test(f)
@@ -141,7 +152,7 @@ def forest_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
 def trip_arrival_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted arrivals along each test trip from its first arrival."""
     model = fitted_forest(spark, folder)
-    links = chain.links(spark, folder)
+    links = shared_links(spark, folder)
     f = feat.feature_table(links)
     test = f.where(mdl.split_label(F.col("trip_id")) == "test")
     scored = mdl.predict_travel_time(model, test)

@@ -86,3 +86,14 @@ def remove_own(spark: SparkSession, path: str) -> None:
 def one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Join two single-row results side by side (an equi-join on a constant key)."""
     return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one").drop("_one")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate feeds several branches (an aggregate and a join
+    of the same links, or the checks of a report), so the upstream work runs
+    once and a lost executor recomputes from the checkpoint, not from raw files.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
