@@ -51,10 +51,12 @@ def link_travel_times(arrivals: DataFrame, trip_keys: tuple[str, ...] = ("trip_i
     by the sequence gap (seconds per hop); a missed stop gives one link with gap
     2, not two links. Pairs with a negative duration are dropped after pairing,
     so neighbours are not re-paired; zero is kept. ``route_id``,
-    ``arrival_time`` and ``distance_to_stop`` are the from-stop's.
+    ``arrival_time`` and ``distance_to_stop`` are the from-stop's. An arrival at
+    a stop listed without a sequence number has no place in the stop order and
+    forms no link.
     """
     w = Window.partitionBy(*trip_keys).orderBy("sequence")
-    paired = arrivals.select(
+    paired = arrivals.where(F.col("sequence").isNotNull()).select(
         *arrivals.columns,
         F.lead("sequence").over(w).alias("to_sequence"),
         F.lead("arrival_time").over(w).alias("_next_time"),
@@ -99,24 +101,19 @@ def link_history(links: DataFrame) -> DataFrame:
 def trip_travel_times(arrivals: DataFrame) -> DataFrame:
     """First and last stop arrival of each (trip, route) and the running time.
 
-    Uses min/max of a (sequence, time) struct, a fixed-size aggregation buffer
-    per group, instead of sorting each trip.
+    ``min_by``/``max_by`` keep a fixed-size buffer per group (hash aggregation
+    with a map-side partial step) instead of sorting each trip.
     """
-    first = F.min(F.struct("sequence", "arrival_time"))
-    last = F.max(F.struct("sequence", "arrival_time"))
     agg = arrivals.groupBy("trip_id", "route_id").agg(
-        first.alias("_first"), last.alias("_last"), F.count(F.lit(1)).alias("arrivals")
+        F.min("sequence").alias("first_sequence"),
+        F.max("sequence").alias("last_sequence"),
+        F.min_by("arrival_time", "sequence").alias("first_arrival"),
+        F.max_by("arrival_time", "sequence").alias("last_arrival"),
+        F.count(F.lit(1)).alias("arrivals"),
     )
     return agg.select(
-        "trip_id", "route_id",
-        F.col("_first.sequence").alias("first_sequence"),
-        F.col("_last.sequence").alias("last_sequence"),
-        F.col("_first.arrival_time").alias("first_arrival"),
-        F.col("_last.arrival_time").alias("last_arrival"),
-        "arrivals",
-        (F.unix_seconds(F.col("_last.arrival_time")) - F.unix_seconds(F.col("_first.arrival_time"))).alias(
-            "running_seconds"
-        ),
+        "trip_id", "route_id", "first_sequence", "last_sequence", "first_arrival", "last_arrival", "arrivals",
+        (F.unix_seconds("last_arrival") - F.unix_seconds("first_arrival")).alias("running_seconds"),
     )
 
 

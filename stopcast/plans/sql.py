@@ -90,7 +90,7 @@ ARRIVALS_CTE = """arrivals AS (
 LINKS_CTE = """paired AS (
   SELECT *, lead(sequence) OVER (PARTITION BY trip_id ORDER BY sequence) AS to_sequence,
             lead(arrival_time) OVER (PARTITION BY trip_id ORDER BY sequence) AS next_time
-  FROM arrivals),
+  FROM arrivals WHERE sequence IS NOT NULL),
 links AS (
   SELECT trip_id, route_id, arrival_time, distance_to_stop, sequence AS from_sequence, to_sequence,
          CAST(to_sequence - sequence AS INTEGER) AS sequence_gap,
