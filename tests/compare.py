@@ -63,3 +63,19 @@ def compare(df, folder: str, sql: str, digits: int = 6) -> str | None:
     only_s = [r for r in a if r not in sb][:3]
     only_d = [r for r in b if r not in sa][:3]
     return f"rows differ: spark={len(a)} duckdb={len(b)}; only spark {only_s}; only duckdb {only_d}"
+
+
+def rows_close(a, b, rel: float = 1e-9, abs_tol: float = 1e-6) -> bool:
+    """Two sorted row lists equal, floats within tolerance."""
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(a, b):
+        if len(ra) != len(rb):
+            return False
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not (math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol) or (math.isnan(x) and math.isnan(y))):
+                    return False
+            elif x != y:
+                return False
+    return True
