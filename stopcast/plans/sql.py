@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the queries whose result SQL can state.
+"""Independent SQL (DuckDB dialect) of the queries whose result SQL can state.
 
 Each statement reads the raw text tables ``vehicle_positions`` and
 ``route_stops`` (and ``position_updates``) and spells out the same semantics

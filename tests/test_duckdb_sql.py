@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference SQL on the smallest tables and on the
+"""Each query against its independent DuckDB SQL on the smallest tables and on the
 odd-rows tables (NULLs, repeated rows, repeated keys)."""
 
 from __future__ import annotations
