@@ -26,7 +26,7 @@ from stopcast.operators.snapping import snap_to_stops
 from stopcast.operators.standardize import standardize_pings, standardize_stops
 from stopcast.operators.trips import ARRIVAL_RADIUS_M, extract_arrivals, link_history, link_travel_times
 from stopcast.plans import chain, modeling
-from stopcast.plans.inputs import PINGS, UPDATES, clean_pings, clean_stops, raw_pings, raw_stops
+from stopcast.plans.inputs import UPDATES, clean_pings, clean_stops, raw_pings, raw_stops
 from stopcast.schema import ARRIVAL_COLUMNS, CLEAN_PING_SCHEMA, FEATURE_COLUMNS, LABEL, PING_COLUMNS
 
 
