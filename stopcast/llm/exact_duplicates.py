@@ -66,7 +66,8 @@ def exact_duplicates(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES, hash
     index = written(placed.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"), "text-index")
 
     # Chains of two or more documents: compare the bytes, copies first within each task.
-    chained = texts.join(index.where("copies > 1").select("key"), "key", "left_semi")
+    # Their keys grow with the corpus, so they are never broadcast.
+    chained = texts.join(index.where("copies > 1").select("key").hint("shuffle_hash"), "key", "left_semi")
     equal = chained.groupBy("key", "text").agg(F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"))
     groups = written(equal.select("key", "group_size", "keep_id"), "text-groups")
     mixed = groups.groupBy("key").count().where("count > 1").select("key")
