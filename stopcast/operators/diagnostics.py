@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from stopcast.functions.geo import haversine_m
 from stopcast.functions.localtime import FEED_UTC_OFFSET_SECONDS, local_wall_time_to_timestamp
-from stopcast.operators.sizing import broadcast_if_small
 
 
 def _has_fix(lat: str = "latitude", lon: str = "longitude"):
@@ -23,7 +22,7 @@ def _has_fix(lat: str = "latitude", lon: str = "longitude"):
 def unknown_route_pings(pings: DataFrame, stops: DataFrame) -> DataFrame:
     """Reports whose route is NULL or absent from the stop list, per route id."""
     routes = stops.select("route_id").where(F.col("route_id").isNotNull()).distinct()
-    unknown = pings.join(broadcast_if_small(routes), "route_id", "left_anti")
+    unknown = pings.join(routes, "route_id", "left_anti")
     return unknown.groupBy("route_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("trip_id").alias("trips"),
@@ -58,7 +57,7 @@ def off_route_pings(pings: DataFrame, stops: DataFrame, threshold_m: float = 500
     stop_side = stops.where(
         F.col("route_id").isNotNull() & F.col("stop_lat").isNotNull() & F.col("stop_lon").isNotNull()
     ).select("route_id", "stop_lat", "stop_lon")
-    cand = located.join(broadcast_if_small(stop_side), "route_id", "inner").withColumn(
+    cand = located.join(stop_side, "route_id", "inner").withColumn(
         "_d", haversine_m(F.col("latitude"), F.col("longitude"), F.col("stop_lat"), F.col("stop_lon"))
     )
     nearest = cand.groupBy(*located.columns).agg(F.min("_d").alias("min_distance"))

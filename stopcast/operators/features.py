@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stopcast.functions.hashing import is_train_trip
 from stopcast.functions.localtime import FEED_UTC_OFFSET_SECONDS, local_hour, local_weekday
-from stopcast.operators.sizing import broadcast_if_small
 from stopcast.operators.trips import link_history, link_stats
 from stopcast.schema import FEATURE_COLUMNS, HISTORY_STATS, LINK_KEY
 
@@ -33,7 +32,7 @@ def join_history(links: DataFrame, history: DataFrame) -> DataFrame:
     a size check and the link rows are never shuffled for this join.
     """
     stats = history.select(*LINK_KEY, *HISTORY_STATS)
-    return links.join(broadcast_if_small(stats), LINK_KEY, "left").select(
+    return links.join(stats, LINK_KEY, "left").select(
         *links.columns, *HISTORY_STATS
     )
 
@@ -76,8 +75,8 @@ def feature_table_train_scope(links: DataFrame, fraction: float = 0.8, seed: int
     )
     j = (
         temporal_features(tagged)
-        .join(broadcast_if_small(by_key), LINK_KEY, "left")
-        .join(broadcast_if_small(by_route), "route_id", "left")
+        .join(by_key, LINK_KEY, "left")
+        .join(by_route, "route_id", "left")
         .withColumn("_all", F.lit(1))
         .join(F.broadcast(overall), "_all", "left")
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopcast.operators.sizing import broadcast_if_small
 
 # Trip kinds whose reports describe a real, running trip.
 RUNNING_TRIP_KINDS = ("SCHEDULED", "ADDED")
@@ -28,7 +27,7 @@ def filter_valid_routes(pings: DataFrame, stops: DataFrame) -> DataFrame:
     size is confirmed small.
     """
     routes = stops.select("route_id").where(F.col("route_id").isNotNull()).distinct()
-    return pings.join(broadcast_if_small(routes), "route_id", "left_semi").select(*pings.columns)
+    return pings.join(routes, "route_id", "left_semi").select(*pings.columns)
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:

@@ -55,6 +55,19 @@ def merge_link_state(a: DataFrame, b: DataFrame, keys: list[str] = LINK_KEY) ->
     )
 
 
+def combine_link_states(states: DataFrame, keys: list[str] = LINK_KEY) -> DataFrame:
+    """One state per key from any number of partial ones, in one aggregation."""
+    n, total = F.sum("n"), F.sum(F.col("n") * F.col("mean"))
+    between = F.sum(F.col("n") * F.col("mean") * F.col("mean")) - total * total / n
+    return states.groupBy(*keys).agg(
+        n.alias("n"),
+        (total / n).alias("mean"),
+        (F.sum("m2") + F.greatest(between, F.lit(0.0))).alias("m2"),
+        F.min("min_travel_time").alias("min_travel_time"),
+        F.max("max_travel_time").alias("max_travel_time"),
+    )
+
+
 def state_to_history(state: DataFrame, keys: list[str] = LINK_KEY) -> DataFrame:
     """Link-history columns from a state: sample deviation is NULL for one sample."""
     std = F.when(F.col("n") > 1, F.sqrt(F.greatest(F.col("m2"), F.lit(0.0)) / (F.col("n") - 1)))

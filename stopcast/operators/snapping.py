@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopcast.functions.geo import haversine_m
-from stopcast.operators.sizing import broadcast_if_small
 from stopcast.schema import SNAPPED_PING_COLUMNS, STOP_PAYLOAD
 
 DISTANCE = "distance_to_stop"
@@ -39,7 +38,7 @@ def candidate_stops(pings: DataFrame, stops: DataFrame) -> DataFrame:
     NULL when any coordinate is NULL.
     """
     ping_cols = [c for c in pings.columns if c != "stop_id"]
-    joined = pings.select(*ping_cols).join(broadcast_if_small(_stop_side(stops)), "route_id", "inner")
+    joined = pings.select(*ping_cols).join(_stop_side(stops), "route_id", "inner")
     return joined.select(
         *ping_cols,
         *STOP_PAYLOAD,

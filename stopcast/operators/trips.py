@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopcast.functions.localtime import FEED_UTC_OFFSET_SECONDS, local_date
-from stopcast.operators.sizing import broadcast_if_small
 from stopcast.schema import ARRIVAL_COLUMNS, LINK_COLUMNS, LINK_KEY
 
 # A report counts as an arrival at a stop when it is at most this far away.
@@ -121,17 +120,45 @@ def stop_headways(arrivals: DataFrame) -> DataFrame:
     """Time between successive trips arriving at the same stop of a route.
 
     Per (route, sequence), arrivals ordered by time then trip; each arrival with
-    a predecessor gives its headway in whole seconds.
+    a predecessor gives its headway in whole seconds. Arrivals are ordered within each
+    local date, and the last one of a date is carried to the next date with arrivals,
+    so no task holds all that ever happened at a stop.
     """
-    w = Window.partitionBy("route_id", "sequence").orderBy("arrival_time", "trip_id")
-    prev = arrivals.select(
-        "route_id", "sequence", "trip_id", "arrival_time",
-        F.lag("trip_id").over(w).alias("prev_trip_id"),
-        F.lag("arrival_time").over(w).alias("_prev_time"),
+    stop = ["route_id", "sequence"]
+    dated = arrivals.select(*stop, "trip_id", "arrival_time", local_date(F.col("arrival_time")).alias("_date"))
+    earlier_days = Window.partitionBy(*stop).orderBy("_date")
+    last = F.max(F.struct("arrival_time", "trip_id")).alias("_last")
+    carried = dated.groupBy(*stop, "_date").agg(last).withColumn("_carried", F.lag("_last").over(earlier_days)).drop("_last")
+    days = carried.select(*[F.col(c).alias(f"_{c}") for c in stop], F.col("_date").alias("_day"), "_carried")
+    same = F.col("_date") == F.col("_day")
+    for c in stop:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    w = Window.partitionBy(*stop, "_date").orderBy("arrival_time", "trip_id")
+    before = F.coalesce(F.lag(F.struct("arrival_time", "trip_id")).over(w), F.col("_carried"))
+    return dated.join(days, same).withColumn("_before", before).where(F.col("_before").isNotNull()).select(
+        *stop, "trip_id", "arrival_time", F.col("_before.trip_id").alias("prev_trip_id"),
+        (F.unix_seconds("arrival_time") - F.unix_seconds("_before.arrival_time")).alias("headway_seconds"),
+    )
+
+
+def link_reliability(links: DataFrame, tolerance: float = 0.2) -> DataFrame:
+    """Share of each link's trips within ``tolerance`` of its median hop time, least reliable first in rank.
+
+    The rank is one more than the number of links with a smaller share.
+    """
+    time = F.col("link_travel_time").cast("double")
+    medians = links.groupBy(*LINK_KEY).agg(F.median(time).alias("median_travel_time"))
+    near = F.abs(time - F.col("median_travel_time")) <= F.col("median_travel_time") * tolerance + 1e-9
+    shares = links.join(medians, LINK_KEY).groupBy(*LINK_KEY, "median_travel_time").agg(
+        F.count("*").alias("trips"), (F.count_if(near) / F.count("*")).alias("reliable_share")
+    )
+    # Ranks come from the distinct shares, which are few, not from a sort of all links.
+    below = Window.orderBy("reliable_share").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = shares.groupBy("reliable_share").count().select(
+        "reliable_share", (1 + F.coalesce(F.sum("count").over(below), F.lit(0))).alias("unreliability_rank")
     )
-    return prev.where(F.col("_prev_time").isNotNull()).select(
-        "route_id", "sequence", "trip_id", "arrival_time", "prev_trip_id",
-        (F.unix_seconds("arrival_time") - F.unix_seconds("_prev_time")).alias("headway_seconds"),
+    return shares.join(ranks, "reliable_share").select(
+        *LINK_KEY, "trips", "median_travel_time", "reliable_share", "unreliability_rank"
     )
 
 
@@ -143,7 +170,7 @@ def trip_stop_coverage(arrivals: DataFrame, stops: DataFrame) -> DataFrame:
         .agg(F.count_distinct("sequence").alias("route_stops"))
     )
     per_trip = arrivals.groupBy("trip_id", "route_id").agg(F.count(F.lit(1)).alias("arrivals"))
-    joined = per_trip.join(broadcast_if_small(route_size), "route_id", "left")
+    joined = per_trip.join(route_size, "route_id", "left")
     return joined.select(
         "trip_id", "route_id", "arrivals",
         F.coalesce(F.col("route_stops"), F.lit(0)).cast("bigint").alias("route_stops"),

@@ -143,6 +143,10 @@ def stop_headways(spark: SparkSession, folder: str) -> DataFrame:
     return trips.stop_headways(chain.arrivals(spark, folder))
 
 
+def link_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.link_reliability(chain.links(spark, folder))
+
+
 def trip_stop_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return trips.trip_stop_coverage(chain.arrivals(spark, folder), clean_stops(spark, folder))
 

@@ -20,14 +20,14 @@ from stopcast.operators import features as feat
 from stopcast.operators import ingest
 from stopcast.operators import model as mdl
 from stopcast.operators.filters import filter_schedule
-from stopcast.operators.incremental import link_state, merge_link_state, state_to_history
+from stopcast.operators.incremental import combine_link_states, link_state, state_to_history
 from stopcast.operators.quality_report import feature_quality_report
 from stopcast.operators.snapping import snap_to_stops
 from stopcast.operators.standardize import standardize_pings, standardize_stops
 from stopcast.operators.trips import ARRIVAL_RADIUS_M, extract_arrivals, link_history, link_travel_times
 from stopcast.plans import chain, modeling
 from stopcast.plans.inputs import UPDATES, clean_pings, clean_stops, raw_pings, raw_stops
-from stopcast.schema import ARRIVAL_COLUMNS, CLEAN_PING_SCHEMA, FEATURE_COLUMNS, LABEL, PING_COLUMNS
+from stopcast.schema import ARRIVAL_COLUMNS, CLEAN_PING_SCHEMA, FEATURE_COLUMNS, LABEL, LINK_KEY, PING_COLUMNS
 
 
 def _out(spark: SparkSession, folder: str, *parts: str) -> str:
@@ -149,10 +149,7 @@ def travel_time_training_train_scope(spark: SparkSession, folder: str) -> DataFr
 
 def model_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score every feature row with the saved forest and write the predictions."""
-    features_path = _out(spark, folder, "tables", "features")
-    if not storage.path_exists(spark, features_path):
-        _feature_outputs(spark, folder)
-    features = spark.read.parquet(features_path)
+    features, _ = _feature_outputs(spark, folder)
     model = modeling.saved_forest(spark, folder, "all")
     scored = mdl.predict_travel_time(model, features).select(
         "trip_id", "route_id", "from_sequence", "to_sequence", LABEL, "prediction"
@@ -228,8 +225,13 @@ def merge_updates(spark: SparkSession, table_path: str, updates: DataFrame, stag
                        .eqNullSafe(F.struct(*[F.col(f"b.{c}") for c in PING_COLUMNS]))).alias("unchanged"),
         )
     ).collect()[0]
-    storage.write_table(spark.read.schema(CLEAN_PING_SCHEMA).parquet(staging), table_path, ["start_date"])
+    # Before the table changes: these days are read from it.
+    touched = f"{staging_root}/days-{uuid.uuid4().hex}"
+    storage.write_table(days, touched)
+    fresh = spark.read.schema(CLEAN_PING_SCHEMA).parquet(staging)
+    storage.replace_partitions(table_path, spark.read.parquet(touched), fresh, "start_date")
     storage.remove_own(spark, staging)
+    storage.remove_own(spark, touched)
     schema = "inserted bigint, updated bigint, unchanged bigint"
     return spark.createDataFrame([(counts.inserted, counts.updated, counts.unchanged)], schema)
 
@@ -238,8 +240,7 @@ def position_updates_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Build the clean report table, upsert the late delivery, record merge counts."""
     path = build_report_table(spark, folder)
     counts = merge_updates(spark, path, clean_pings(spark, folder, UPDATES), _out(spark, folder, "staging"))
-    storage.write_table(counts.withColumn("merged_at", F.current_timestamp()),
-                        _out(spark, folder, "tables", "merge_log"))
+    counts.withColumn("merged_at", F.current_timestamp()).write.mode("append").parquet(_out(spark, folder, "tables", "merge_log"))
     return _read_reports(spark, path)
 
 
@@ -285,7 +286,7 @@ def arrivals_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     kept = current.join(buckets, "trip_bucket", "left_semi").join(affected, "trip_id", "left_anti")
     staging = _out(spark, folder, "staging", f"arrivals-{uuid.uuid4().hex}")
     storage.write_table(kept.unionByName(fresh.select(*kept.columns)), staging)
-    storage.write_table(spark.read.parquet(staging), arrivals_path, ["trip_bucket"])
+    storage.replace_partitions(arrivals_path, buckets, spark.read.parquet(staging), "trip_bucket")
     storage.remove_own(spark, staging)
     storage.remove_own(spark, affected_path)
     return spark.read.parquet(arrivals_path).select(*ARRIVAL_COLUMNS)
@@ -294,33 +295,31 @@ def arrivals_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def link_history_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain link statistics day by day (local date of the from-stop arrival).
 
-    Each pending day's links are reduced to mergeable statistics and combined
-    with the running state, oldest day first. A log table records every merged
-    day with the state version it produced; days already in the log are
-    skipped, so re-merging a day changes nothing and a rerun resumes where the
-    last one stopped. The state holds one row per link key of the network, so
-    each day's merge is small whatever the report volume.
+    A table partitioned by day holds each day's mergeable statistics with a digest of
+    the links they were made from. A run recomputes the days whose links have
+    changed, late reports for old days included, and leaves all others as they are.
+    The statistics of all days then combine in one aggregation.
     """
     links = _written(spark, chain.links(spark, folder).withColumn("day", local_date(F.col("arrival_time"))),
-                     _out(spark, folder, "tables", "links_by_day"), ["day"])
-    state_root = _out(spark, folder, "state", "link_history")
-    log_path = f"{state_root}/merged_days"
-    merged = (
-        spark.read.parquet(log_path).collect() if storage.path_exists(spark, log_path) else []
-    )
-    done = {r.day for r in merged}
-    current = max(merged, key=lambda r: r.seq).state_path if merged else None
-    seq = max((r.seq for r in merged), default=-1)
-    days = [r.day for r in links.select("day").where(F.col("day").isNotNull()).distinct().orderBy("day").collect()]
-    for day in (d for d in days if d not in done):
-        day_state = link_state(links.where(F.col("day") == F.lit(day)))
-        state = day_state if current is None else merge_link_state(spark.read.parquet(current), day_state)
-        seq += 1
-        path = f"{state_root}/v{seq:06d}-{uuid.uuid4().hex[:8]}"
-        storage.write_table(state, path)
-        entry = spark.createDataFrame([(day, seq, path)], "day date, seq int, state_path string")
-        entry.write.mode("append").parquet(log_path)
-        current = path
-    if current is None:
-        return state_to_history(link_state(links))
-    return state_to_history(spark.read.parquet(current))
+                     _out(spark, folder, "tables", "links_by_day"))
+    path = _out(spark, folder, "state", "link_history_by_day")
+    content = F.sum(F.xxhash64(*links.columns).cast("decimal(38,0)")).cast("string")
+    digests = links.groupBy("day").agg(F.concat_ws(":", F.count("*"), content).alias("digest"))
+
+    def day_states(chosen: DataFrame) -> DataFrame:
+        own = chosen.select(F.col("day").alias("_day"), "digest")
+        wanted = links.join(own, F.col("day").eqNullSafe(F.col("_day")))
+        return link_state(wanted, ["day", "digest", *LINK_KEY])
+
+    if not storage.path_exists(spark, path):
+        storage.write_table(day_states(digests), path, ["day"])
+    else:
+        known = spark.read.schema(day_states(digests).schema).parquet(path).select(F.col("day").alias("_day"), F.col("digest").alias("_digest")).distinct()
+        same = F.col("day").eqNullSafe(F.col("_day")) & (F.col("digest") == F.col("_digest"))
+        changed = digests.join(known, same, "left_anti")
+        gone = known.join(digests, F.col("_day").eqNullSafe(F.col("day")), "left_anti").select(F.col("_day").alias("day"))
+        touched = _written(spark, changed.select("day").union(gone), _out(spark, folder, "staging", f"days-{uuid.uuid4().hex}"))
+        if not touched.isEmpty():
+            fresh = _written(spark, day_states(changed), _out(spark, folder, "staging", f"states-{uuid.uuid4().hex}"))
+            storage.replace_partitions(path, touched, fresh, "day")
+    return state_to_history(combine_link_states(spark.read.parquet(path)))

@@ -1,8 +1,8 @@
 """Feature-table, split, forest and scoring queries over a folder.
 
-The forest is fitted once per dataset and history scope in a session and kept
-as a fitted ``PipelineModel`` (a model, not data), and it is also saved under
-the shared folder so scoring jobs can load it.
+The forest is fitted once per state of the input files and history scope in a
+session and kept as a fitted ``PipelineModel`` (a model, not data). It is also saved
+under the shared folder, by the state of the input, so scoring jobs can load it.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ from stopcast.operators import quality
 from stopcast.operators.quality_report import feature_quality_report as _quality_report
 from stopcast.operators.trips import link_history
 from stopcast.plans import chain
+from stopcast.plans.inputs import PINGS, STOPS
 from stopcast.schema import LABEL, PREDICTORS
+from stopcast.sources.readers import table_path
 
-_FITTED: dict[tuple[str, str], PipelineModel] = {}
+_FITTED: dict[str, PipelineModel] = {}
 
 
 def shared_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +70,11 @@ def sample_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return _quality_report(shared_features(spark, folder))
+    """The report, written next to the feature table it describes."""
+    tables = [storage.dataset_location(spark, folder, "tables", name) for name in ("features", "feature_quality_report")]
+    storage.write_table(feature_table(spark, folder), tables[0])
+    storage.write_table(_quality_report(spark.read.parquet(tables[0])), tables[1])
+    return spark.read.parquet(tables[1])
 
 
 def link_delay_anomalies(spark: SparkSession, folder: str, z_threshold: float = 3.0) -> DataFrame:
@@ -105,19 +111,22 @@ def test_rows(spark: SparkSession, folder: str, scope: str = "all") -> DataFrame
 
 
 def model_location(spark: SparkSession, folder: str, scope: str = "all") -> str:
-    return storage.dataset_location(spark, folder, "models", f"travel_time_forest_{scope}")
+    """Where the forest for the present input files is saved."""
+    version = storage.input_version(spark, table_path(folder, PINGS), table_path(folder, STOPS))
+    return storage.dataset_location(spark, folder, "models", f"travel_time_forest_{scope}", version)
 
 
 def fitted_forest(spark: SparkSession, folder: str, scope: str = "all",
                   train: DataFrame | None = None) -> PipelineModel:
-    """Fit the forest on the training rows once per session, dataset and scope;
-    the fitted model is saved to the shared folder. ``train`` may supply the
-    training rows (for example read back from a written feature table)."""
-    key = (storage.dataset_tag(folder), scope)
-    if key not in _FITTED:
+    """The forest of the present input files, fitted on the training rows and saved.
+
+    A forest fitted earlier in the session serves again as long as no input file
+    has changed. With ``train``, the training rows to use, it is always fitted."""
+    key = model_location(spark, folder, scope)
+    if key not in _FITTED or train is not None:
         rows = train if train is not None else training_rows(spark, folder, scope)
         model = mdl.train_forest(rows)
-        model.write().overwrite().save(model_location(spark, folder, scope))
+        model.write().overwrite().save(key)
         _FITTED[key] = model
     return _FITTED[key]
 

@@ -5,12 +5,11 @@ from stopcast.sources.readers import (
     read_stops,
     read_stops_csv,
     write_stops_csv,
-    read_table,
     sample_feed_files,
     table_path,
 )
 
 __all__ = [
-    "read_pings", "read_stops", "read_stops_csv", "write_stops_csv", "read_table",
+    "read_pings", "read_stops", "read_stops_csv", "write_stops_csv",
     "sample_feed_files", "table_path",
 ]

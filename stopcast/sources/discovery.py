@@ -18,7 +18,10 @@ from stopcast.schema import PING_COLUMNS, RAW_PING_SCHEMA
 
 def read_new_files(spark: SparkSession, source_folder: str, state_folder: str,
                    glob: str = "*.parquet", max_files_per_batch: int = 100) -> DataFrame:
-    """Rows (raw text plus ``source_file``) of the files that landed since the last run."""
+    """Rows (raw text plus ``source_file``) of the files that landed since the last run.
+
+    ``glob`` names files of the source folder, or folders of part files in it.
+    """
     landed = f"{state_folder}/landed"
     processed = f"{state_folder}/processed_files"
     batches: list[int] = []
@@ -26,15 +29,15 @@ def read_new_files(spark: SparkSession, source_folder: str, state_folder: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         path = f"{landed}/batch_id={batch_id}"
         storage.write_table(batch, path)
-        files = spark.read.parquet(path).select("source_file").distinct().withColumn("batch_id", F.lit(batch_id))
-        files.withColumn("processed_at", F.current_timestamp()).write.mode("append").parquet(processed)
+        files = spark.read.parquet(path).select("source_file").distinct()
+        # Under its batch id: a batch repeated after a stop replaces its own entry.
+        storage.write_table(files.withColumn("processed_at", F.current_timestamp()), f"{processed}/batch_id={batch_id}")
         batches.append(batch_id)
 
     stream = (
         spark.readStream.schema(RAW_PING_SCHEMA)
-        .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", max_files_per_batch)
-        .parquet(source_folder)
+        .parquet(f"{source_folder}/{glob}")
         .withColumn("source_file", F.col("_metadata.file_name"))
     )
     query = (

@@ -19,10 +19,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
-
-
 def read_pings(spark: SparkSession, *paths: str) -> DataFrame:
     """Vehicle reports from Parquet file(s) or folder(s), all 15 columns as text."""
     return spark.read.schema(RAW_PING_SCHEMA).parquet(*paths)
@@ -97,6 +93,6 @@ def sample_feed_files(
 
 
 __all__ = [
-    "table_path", "read_table", "read_pings", "read_stops", "read_stops_csv",
+    "table_path", "read_pings", "read_stops", "read_stops_csv",
     "write_stops_csv", "sample_feed_files",
 ]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ def shared_root(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir adds a per-application folder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors and the driver share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     root = f"{warehouse}/_shared"
     spark.conf.set("spark.checkpoint.dir", root)
@@ -52,20 +55,52 @@ def dataset_location(spark: SparkSession, folder: str, *parts: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite the Parquet table at ``path``.
+    """Replace the Parquet table at ``path`` by ``df``.
 
-    A partitioned table is overwritten in dynamic mode: the new files are staged
-    and only the partitions present in the output are swapped in when the job
-    commits, so a failed run leaves the previous table in place.
+    A partitioned table is computed into a folder of its own first, so a run that
+    fails leaves the previous table in place, and partitions that the new result no
+    longer has go. Rows are grouped by partition before they are written, with
+    large partitions split, so the number of files does not grow with tasks x partitions.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    if not partition_by:
+        df.write.mode("overwrite").parquet(path)
+        return
+    staged = f"{path}-staged-{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    _write_partitions(df.sparkSession.read.schema(df.schema).parquet(staged), path, partition_by, "static")
+    remove_own(df.sparkSession, staged)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def _write_partitions(df: DataFrame, path: str, partition_by: list[str], mode: str) -> None:
+    grouped = df.hint("rebalance", *partition_by)
+    grouped.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_by).parquet(path)
+
+
+def replace_partitions(path: str, touched: DataFrame, fresh: DataFrame, column: str) -> None:
+    """Replace the partitions named in ``touched`` of the table at ``path`` by the rows of ``fresh``.
+
+    ``fresh`` must not read the table itself. Other partitions are not rewritten, unless
+    a touched one ends up empty: then the table is written anew without it.
+    """
+    left = fresh.select(F.col(column).alias("_left")).distinct()
+    emptied = touched.join(left, F.col(column).eqNullSafe(F.col("_left")), "left_anti")
+    if emptied.isEmpty():
+        _write_partitions(fresh, path, [column], "dynamic")
+        return
+    current = fresh.sparkSession.read.schema(fresh.schema).parquet(path)
+    named = touched.select(F.col(column).alias("_touched")).distinct()
+    others = current.join(named, F.col(column).eqNullSafe(F.col("_touched")), "left_anti")
+    write_table(others.select(*fresh.columns).unionByName(fresh), path, [column])
+
+
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """Short name of the present state of input tables: it changes with any file's name, size or time."""
+    digest = hashlib.sha1()
+    for path in paths:
+        files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        state = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+        digest.update(repr(tuple(state)).encode("utf-8"))
+    return digest.hexdigest()[:12]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -1,7 +1,7 @@
 """The live report feed as a Structured Streaming source, and run helpers.
 
-Reports land as Parquet files in a folder; the stream picks them up in file
-order, one file per micro-batch by default. Event time is
+Reports land as Parquet files, in the report table's own folder or beside it; the
+stream picks them up in file order, one file per micro-batch by default. Event time is
 ``vehicle_timestamp``; a report more than ``LATENESS`` older than the newest
 fix seen in earlier batches is dropped by the watermark.
 """
@@ -21,12 +21,11 @@ EVENT_TIME = "vehicle_timestamp"
 
 def report_stream(spark: SparkSession, folder: str, table: str = "vehicle_positions",
                   max_files_per_trigger: int = 1) -> DataFrame:
-    """Raw report files ``<folder>/<table>*.parquet`` as a stream of text rows."""
+    """Raw reports as a stream of text rows, from files ``<folder>/<table>*.parquet`` or the part files in such folders."""
     return (
         spark.readStream.schema(RAW_PING_SCHEMA)
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
+        .parquet(f"{folder}/{table}*.parquet")
     )
 
 

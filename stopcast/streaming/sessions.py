@@ -28,9 +28,9 @@ from stopcast.plans.inputs import clean_stops, raw_pings
 from stopcast.schema import ARRIVAL_COLUMNS
 from stopcast.streaming.feed import EVENT_TIME, clean_report_stream, run_until_caught_up, settled_watermark
 
-# Whole-second fix times: a gap of more than 1800 s opens a new session, so the
-# session window's gap is 1801 s (a window covers [t, t + gap)).
-SESSION_GAP = "1801 seconds"
+# A gap of more than 1800 s opens a new session. Windows that only touch, as at
+# exactly 1800 s, are merged.
+SESSION_GAP = "1800 seconds"
 SESSION_KEYS = ("trip_id", "session_start")
 FIX_FIELDS = [EVENT_TIME, "route_id", "latitude", "longitude", "id"]
 

@@ -149,7 +149,7 @@ def test_feed_health_matches_batch(spark, sf_small):
 def test_file_discovery_reads_each_file_once(spark, sf_small):
     first = discovery.incremental_file_discovery(spark, sf_small).count()
     second = discovery.incremental_file_discovery(spark, sf_small).count()
-    assert first in (0, clean_pings(spark, sf_small).count()) and second == 0
+    assert first == clean_pings(spark, sf_small).count() and second == 0
 
 
 def test_approximate_quantiles_are_observed_values(spark, sf_small):
@@ -201,13 +201,3 @@ def test_arrival_chain_has_one_report_shuffle_and_no_python(spark, sf_small):
     for name in ("link_history", "clean_and_snap", "stop_headways", "gps_jump_pings", "off_route_pings"):
         p = getattr(core, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in p and "PythonUDF" not in p
-
-
-def test_stop_list_size_check(spark, sf_small):
-    from stopcast.operators.sizing import broadcast_if_small
-
-    stops = clean_stops(spark, sf_small)
-    hinted = broadcast_if_small(stops)._jdf.queryExecution().analyzed().toString()
-    plain = broadcast_if_small(stops, row_limit=10)._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
-    assert raw_stops(spark, sf_small).count() == stops.count()
