@@ -26,12 +26,13 @@ from stopcast.llm.common import documents, fold, labels, written
 #: Labelled documents that training reads at most.
 TRAINING_ROWS = 24_000
 SHARD_ROWS = 6_000
-EPOCHS = 3
+PASSES = 5
 #: Features are hashed to this many coordinates.
 COORDINATES = 1 << 20
 ALPHA, BETA, L2 = 1.0, 1.0, 0.1
-#: The L1 penalty grows with the examples of a shard.
-L1_PER_EXAMPLE = 0.002
+#: The L1 penalty grows with the examples of a shard. It is never so small that a feature
+#: seen in one document alone could get a weight.
+LEAST_L1, L1_PER_EXAMPLE = 5.0, 0.002
 THRESHOLD = 0.7
 #: Lengths in bytes of the word beginnings used as features.
 STEMS = (4, 6)
@@ -76,15 +77,15 @@ def features(text: str | None, table: WordTable) -> Iterator[np.ndarray]:
             yield (pairs >> np.uint64(44)).astype(np.int32)
 
 
-def learn(examples: list[tuple[np.ndarray, int]], epochs: int = EPOCHS) -> np.ndarray:
+def learn(examples: list[tuple[np.ndarray, int]]) -> np.ndarray:
     """Weights after FTRL-proximal passes over ``(distinct coordinates, label)`` pairs; coordinate 0 is the bias."""
-    z, n, penalty = np.zeros(COORDINATES), np.zeros(COORDINATES), L1_PER_EXAMPLE * len(examples)
+    z, n, penalty = np.zeros(COORDINATES), np.zeros(COORDINATES), max(LEAST_L1, L1_PER_EXAMPLE * len(examples))
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
         shrunk = np.sign(z[at]) * penalty - z[at]
         return np.where(np.abs(z[at]) <= penalty, 0.0, shrunk / ((BETA + np.sqrt(n[at])) / ALPHA + L2))
 
-    for _ in range(epochs):
+    for _ in range(PASSES):
         for at, label in examples:
             w = weights(at)
             slope = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
