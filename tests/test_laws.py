@@ -194,10 +194,18 @@ def test_arrival_estimates_never_decrease(spark, sf_small):
     assert all(a <= b for times in by_trip.values() for a, b in zip(times, times[1:]))
 
 
-def test_arrival_chain_has_one_report_shuffle_and_no_python(spark, sf_small):
-    plan = chain.links(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+def test_arrival_chain_has_one_report_shuffle_and_no_python(spark, data_dir):
+    # With fewer reports than stops, Spark would rightly send the reports to the stops.
+    folder = os.path.join(data_dir, "sf0.1")
+    plan = chain.links(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BroadcastExchange" in plan
     for name in ("link_history", "clean_and_snap", "stop_headways", "gps_jump_pings", "off_route_pings"):
-        p = getattr(core, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        p = getattr(core, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in p and "PythonUDF" not in p
+
+
+def test_link_history_reads_only_what_it_uses(spark, data_dir):
+    plan = core.link_history(spark, os.path.join(data_dir, "sf0.1"))._jdf.queryExecution().executedPlan().toString()
+    reads = [line.split("ReadSchema: ")[1] for line in plan.split("\n") if "ReadSchema" in line and "vehicle_timestamp" in line]
+    assert reads and all("label" not in r and "bearing" not in r for r in reads)
