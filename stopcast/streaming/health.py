@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from stopcast import storage
 from stopcast.operators.diagnostics import report_lag_seconds
-from stopcast.operators.standardize import standardize_pings
-from stopcast.plans.inputs import raw_pings
 from stopcast.schema import PING_COLUMNS
-from stopcast.streaming.feed import EVENT_TIME, clean_report_stream, run_until_caught_up, settled_watermark
+from stopcast.streaming.feed import EVENT_TIME, accepted_reports, clean_report_stream, run_until_caught_up, settled_watermark
 
 
 def _health(df: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ def _late(df: DataFrame) -> DataFrame:
 
 def _run_windowed(spark: SparkSession, folder: str, name: str, build, keep_row) -> DataFrame:
     base = storage.dataset_location(spark, folder, "streams", name)
-    stream = clean_report_stream(spark, folder).where(keep_row).dropDuplicates(PING_COLUMNS)
+    stream = clean_report_stream(spark, folder, base).where(keep_row).dropDuplicates(PING_COLUMNS)
     query = (
         build(stream).writeStream.format("parquet")
         .option("checkpointLocation", f"{base}/checkpoint")
@@ -51,16 +49,16 @@ def _run_windowed(spark: SparkSession, folder: str, name: str, build, keep_row)
     )
     run_until_caught_up(query)
     emitted = spark.read.parquet(f"{base}/table")
-    return close_open_windows(spark, folder, emitted, build, keep_row, settled_watermark(spark, query, base))
+    return close_open_windows(accepted_reports(spark, base), emitted, build, keep_row, settled_watermark(spark, query, base))
 
 
-def close_open_windows(spark: SparkSession, folder: str, emitted: DataFrame, build, keep_row, watermark) -> DataFrame:
+def close_open_windows(accepted: DataFrame, emitted: DataFrame, build, keep_row, watermark) -> DataFrame:
     """Emitted windows plus those the end of input left open (end after the watermark).
 
     The open windows are computed in batch from reports newer than the
     watermark minus one window, so only the tail of the input is re-read.
     """
-    clean = standardize_pings(raw_pings(spark, folder)).where(F.col(EVENT_TIME).isNotNull()).where(keep_row)
+    clean = accepted.where(keep_row)
     if watermark is None:
         tail = build(clean.dropDuplicates(PING_COLUMNS))
         return tail.drop("_end")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopcast import storage
 from stopcast.schema import CLEAN_PING_SCHEMA, PING_COLUMNS
-from stopcast.streaming.feed import clean_report_stream, dropped_late_rows, run_until_caught_up
+from stopcast.streaming.feed import clean_report_stream, run_until_caught_up
 
 
 def stream_ping_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,10 +17,11 @@ def stream_ping_ingest(spark: SparkSession, folder: str) -> DataFrame:
     Copies are removed by streaming dedup on all columns; the key includes the
     event time, so dedup state is evicted once the watermark passes. The file
     sink and checkpoint make each batch land exactly once: a restart neither
-    loses nor repeats rows. Rows dropped as late are recorded per batch.
+    loses nor repeats rows. The number of rows dropped as late is kept for every batch,
+    in the folder ``batches`` beside the table.
     """
     base = storage.dataset_location(spark, folder, "streams", "ping_ingest")
-    clean = clean_report_stream(spark, folder).where(F.col("trip_id").isNotNull())
+    clean = clean_report_stream(spark, folder, base).where(F.col("trip_id").isNotNull())
     deduped = clean.dropDuplicates(PING_COLUMNS)
     query = (
         deduped.writeStream.format("parquet")
@@ -30,9 +31,4 @@ def stream_ping_ingest(spark: SparkSession, folder: str) -> DataFrame:
         .start(f"{base}/table")
     )
     run_until_caught_up(query)
-    late = dropped_late_rows(query)
-    if late:
-        spark.createDataFrame(late, "batch_id bigint, late_rows bigint").write.mode("append").parquet(
-            f"{base}/late_rows"
-        )
     return spark.read.schema(CLEAN_PING_SCHEMA).parquet(f"{base}/table").select(*PING_COLUMNS)

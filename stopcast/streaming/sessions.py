@@ -22,11 +22,10 @@ from stopcast import storage
 from stopcast.operators.filters import filter_schedule
 from stopcast.operators.incremental import link_state, merge_link_state, state_to_history
 from stopcast.operators.snapping import snap_to_stops
-from stopcast.operators.standardize import standardize_pings
 from stopcast.operators.trips import ARRIVAL_RADIUS_M, extract_arrivals, link_travel_times
-from stopcast.plans.inputs import clean_stops, raw_pings
+from stopcast.plans.inputs import clean_stops
 from stopcast.schema import ARRIVAL_COLUMNS
-from stopcast.streaming.feed import EVENT_TIME, clean_report_stream, run_until_caught_up, settled_watermark
+from stopcast.streaming.feed import EVENT_TIME, accepted_reports, clean_report_stream, run_until_caught_up, settled_watermark
 
 # A gap of more than 1800 s opens a new session. Windows that only touch, as at
 # exactly 1800 s, are merged.
@@ -55,8 +54,8 @@ def session_links(arrivals: DataFrame) -> DataFrame:
     return link_travel_times(arrivals, trip_keys=SESSION_KEYS)
 
 
-def _stream_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return filter_schedule(clean_report_stream(spark, folder)).where(F.col("trip_id").isNotNull())
+def _stream_reports(spark: SparkSession, folder: str, base: str) -> DataFrame:
+    return filter_schedule(clean_report_stream(spark, folder, base)).where(F.col("trip_id").isNotNull())
 
 
 def run_session_job(spark: SparkSession, folder: str) -> dict:
@@ -75,7 +74,7 @@ def run_session_job(spark: SparkSession, folder: str) -> dict:
         _merge_links(spark, state_root, session_links(spark.read.parquet(path)), batch_id)
 
     query = (
-        _sessions(_stream_reports(spark, folder)).writeStream
+        _sessions(_stream_reports(spark, folder, base)).writeStream
         .foreachBatch(handle)
         .option("checkpointLocation", f"{base}/checkpoint")
         .outputMode("append")
@@ -83,29 +82,33 @@ def run_session_job(spark: SparkSession, folder: str) -> dict:
         .start()
     )
     run_until_caught_up(query)
-    return {"arrivals": arrivals_root, "state": state_root, "stops": stops_path,
+    return {"arrivals": arrivals_root, "state": state_root, "stops": stops_path, "reports": accepted_reports(spark, base),
             "watermark": settled_watermark(spark, query, base)}
 
 
+def _latest_state(spark: SparkSession, log_path: str):
+    """Batch id and location of the newest link statistics, or None. Batches are merged in order."""
+    if not storage.path_exists(spark, log_path):
+        return None
+    return spark.read.parquet(log_path).agg(F.max(F.struct("batch_id", "state_path"))).first()[0]
+
+
 def _merge_links(spark: SparkSession, state_root: str, links: DataFrame, batch_id: int) -> None:
     log_path = f"{state_root}/merged_batches"
-    merged = spark.read.parquet(log_path).collect() if storage.path_exists(spark, log_path) else []
-    if any(r.batch_id == batch_id for r in merged):
+    latest = _latest_state(spark, log_path)
+    if latest is not None and latest.batch_id >= batch_id:
         return
-    current = max(merged, key=lambda r: r.batch_id).state_path if merged else None
     day_state = link_state(links)
-    state = day_state if current is None else merge_link_state(spark.read.parquet(current), day_state)
+    state = day_state if latest is None else merge_link_state(spark.read.parquet(latest.state_path), day_state)
     path = f"{state_root}/v{batch_id:08d}"
     storage.write_table(state, path)
     spark.createDataFrame([(batch_id, path)], "batch_id bigint, state_path string").write.mode("append").parquet(log_path)
 
 
-def _open_sessions(spark: SparkSession, folder: str, watermark) -> DataFrame:
+def _open_sessions(reports: DataFrame, watermark) -> DataFrame:
     """Sessions the end of input left open (ending after the final watermark),
     computed in batch from the trips that reported near the end."""
-    clean = filter_schedule(standardize_pings(raw_pings(spark, folder))).where(
-        F.col("trip_id").isNotNull() & F.col(EVENT_TIME).isNotNull()
-    )
+    clean = filter_schedule(reports).where(F.col("trip_id").isNotNull())
     if watermark is None:
         return _sessions(clean)
     wm = F.to_timestamp(F.lit(watermark))
@@ -125,7 +128,7 @@ def stream_trip_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     when the available input ran out."""
     out = run_session_job(spark, folder)
     stops = spark.read.parquet(out["stops"])
-    tail = session_arrivals(_open_sessions(spark, folder, out["watermark"]), stops)
+    tail = session_arrivals(_open_sessions(out["reports"], out["watermark"]), stops)
     emitted = _emitted_arrivals(spark, out["arrivals"])
     return tail if emitted is None else emitted.unionByName(tail)
 
@@ -135,10 +138,8 @@ def stream_link_history(spark: SparkSession, folder: str) -> DataFrame:
     by batch, combined with the links of sessions still open at the end of input."""
     out = run_session_job(spark, folder)
     stops = spark.read.parquet(out["stops"])
-    tail_state = link_state(session_links(session_arrivals(_open_sessions(spark, folder, out["watermark"]), stops)))
-    log_path = f"{out['state']}/merged_batches"
-    if not storage.path_exists(spark, log_path):
+    tail_state = link_state(session_links(session_arrivals(_open_sessions(out["reports"], out["watermark"]), stops)))
+    latest = _latest_state(spark, f"{out['state']}/merged_batches")
+    if latest is None:
         return state_to_history(tail_state)
-    merged = spark.read.parquet(log_path).collect()
-    current = max(merged, key=lambda r: r.batch_id).state_path
-    return state_to_history(merge_link_state(spark.read.parquet(current), tail_state))
+    return state_to_history(merge_link_state(spark.read.parquet(latest.state_path), tail_state))
