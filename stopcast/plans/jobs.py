@@ -26,8 +26,9 @@ from stopcast.operators.snapping import snap_to_stops
 from stopcast.operators.standardize import standardize_pings, standardize_stops
 from stopcast.operators.trips import ARRIVAL_RADIUS_M, extract_arrivals, link_history, link_travel_times
 from stopcast.plans import chain, modeling
-from stopcast.plans.inputs import UPDATES, clean_pings, clean_stops, raw_pings, raw_stops
+from stopcast.plans.inputs import PINGS, STOPS, UPDATES, clean_pings, clean_stops, raw_pings, raw_stops
 from stopcast.schema import ARRIVAL_COLUMNS, CLEAN_PING_SCHEMA, FEATURE_COLUMNS, LABEL, LINK_KEY, PING_COLUMNS
+from stopcast.sources.readers import table_path
 
 
 def _out(spark: SparkSession, folder: str, *parts: str) -> str:
@@ -182,114 +183,109 @@ def stop_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # Late deliveries: upsert and incremental refresh -------------------------------------------------
 
-REPORTS_TABLE = "reports"
+def report_table(spark: SparkSession, folder: str, name: str = "reports") -> str:
+    """Location of the clean report table: one row per id, partitioned by service day.
 
-
-def build_report_table(spark: SparkSession, folder: str) -> str:
-    """Initial clean report table: one row per id, partitioned by service day."""
-    base = ingest.latest_by_id(clean_pings(spark, folder), clean_pings(spark, folder).limit(0))
-    path = _out(spark, folder, "tables", REPORTS_TABLE)
-    storage.write_table(base, path, ["start_date"])
+    Built from the report files when they are new or have changed; later runs go on from
+    the table as earlier deliveries left it.
+    """
+    version = storage.input_version(spark, table_path(folder, PINGS))
+    path = _out(spark, folder, "tables", f"{name}-{version}")
+    if not storage.path_exists(spark, f"{path}/_SUCCESS"):
+        reports = clean_pings(spark, folder)
+        storage.write_table(ingest.latest_by_id(reports, reports.limit(0)), path, ["start_date"])
     return path
 
 
-def _read_reports(spark: SparkSession, path: str) -> DataFrame:
+def read_reports(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLEAN_PING_SCHEMA).parquet(path).select(*PING_COLUMNS)
 
 
-def merge_updates(spark: SparkSession, table_path: str, updates: DataFrame, staging_root: str) -> DataFrame:
-    """Upsert cleaned ``updates`` into the id-keyed report table at ``table_path``.
+def _staging(spark: SparkSession, folder: str, name: str) -> str:
+    return _out(spark, folder, "staging", f"{name}-{uuid.uuid4().hex}")
+
 
-    Only service-day partitions touched by the delivery are rewritten. Their new
-    content is first written to a staging folder (the table cannot be
-    overwritten while it is being read), then swapped in with dynamic partition
-    overwrite. Returns one row of counts: inserted, updated, unchanged.
+def changed_reports(reports: DataFrame, updates: DataFrame) -> DataFrame:
+    """Rows of a delivery that an id-keyed report table lacks and should hold.
+
+    ``known`` says whether the table has another version of the report.
     """
-    base = _read_reports(spark, table_path)
-    upd = updates.select(*PING_COLUMNS).where(F.col("id").isNotNull())
-    ids = upd.select("id").distinct()
-    base_hit = base.join(ids, "id", "left_semi")
-    days = upd.select("start_date").unionByName(base_hit.select("start_date")).distinct()
-    in_days = base.join(days, base.start_date.eqNullSafe(days.start_date), "left_semi")
-    untouched = in_days.join(ids, "id", "left_anti")
-    winners = ingest.latest_by_id(base_hit, upd)
-    staging = f"{staging_root}/merge-{uuid.uuid4().hex}"
-    storage.write_table(untouched.unionByName(winners), staging)
-    counts = (
-        winners.alias("w").join(base_hit.alias("b"), "id", "left")
-        .agg(
-            F.count_if(F.col("b.id").isNull()).alias("inserted"),
-            F.count_if(F.col("b.id").isNotNull() & ~F.struct(*[F.col(f"w.{c}") for c in PING_COLUMNS])
-                       .eqNullSafe(F.struct(*[F.col(f"b.{c}") for c in PING_COLUMNS]))).alias("updated"),
-            F.count_if(F.col("b.id").isNotNull() & F.struct(*[F.col(f"w.{c}") for c in PING_COLUMNS])
-                       .eqNullSafe(F.struct(*[F.col(f"b.{c}") for c in PING_COLUMNS]))).alias("unchanged"),
-        )
-    ).collect()[0]
-    # Before the table changes: these days are read from it.
-    touched = f"{staging_root}/days-{uuid.uuid4().hex}"
-    storage.write_table(days, touched)
-    fresh = spark.read.schema(CLEAN_PING_SCHEMA).parquet(staging)
-    storage.replace_partitions(table_path, spark.read.parquet(touched), fresh, "start_date")
-    storage.remove_own(spark, staging)
-    storage.remove_own(spark, touched)
-    schema = "inserted bigint, updated bigint, unchanged bigint"
-    return spark.createDataFrame([(counts.inserted, counts.updated, counts.unchanged)], schema)
+    delivered = updates.select(*PING_COLUMNS).where(F.col("id").isNotNull())
+    present = reports.join(delivered.select("id").distinct(), "id", "left_semi").select(*PING_COLUMNS)
+    changed = ingest.latest_by_id(present, delivered).select(*PING_COLUMNS).subtract(present)
+    return changed.join(present.select("id", F.lit(True).alias("known")), "id", "left").fillna(False, ["known"])
 
 
-def position_updates_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the clean report table, upsert the late delivery, record merge counts."""
-    path = build_report_table(spark, folder)
-    counts = merge_updates(spark, path, clean_pings(spark, folder, UPDATES), _out(spark, folder, "staging"))
-    counts.withColumn("merged_at", F.current_timestamp()).write.mode("append").parquet(_out(spark, folder, "tables", "merge_log"))
-    return _read_reports(spark, path)
+def merge_changes(spark: SparkSession, path: str, changed: DataFrame, staged: str) -> None:
+    """Put ``changed`` reports into the id-keyed table at ``path``, rewriting only the service days they touch.
 
+    ``changed`` must not read the table. ``staged`` is a new folder for the days' content.
+    """
+    reports = read_reports(spark, path)
+    replaced = reports.join(changed.where("known").select("id"), "id", "left_semi")
+    days = _written(spark, changed.select("start_date").union(replaced.select("start_date")).distinct(), f"{staged}/days")
+    if not days.isEmpty():
+        named = days.withColumnRenamed("start_date", "_day")
+        kept = reports.join(named, F.col("start_date").eqNullSafe(F.col("_day")), "left_semi").join(changed.select("id"), "id", "left_anti")
+        fresh = _written(spark, kept.select(*PING_COLUMNS).unionByName(changed.select(*PING_COLUMNS)), f"{staged}/reports")
+        storage.replace_partitions(path, days, fresh, "start_date")
+    storage.remove_own(spark, staged)
 
-ARRIVAL_BUCKETS = 64
 
+def position_updates_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the late delivery into the clean report table and record merge counts.
 
-def _trip_bucket(col: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(ARRIVAL_BUCKETS)).cast("int")
+    The same delivery merged again finds nothing to change and rewrites no partition.
+    """
+    path = report_table(spark, folder)
+    updates = clean_pings(spark, folder, UPDATES)
+    staged = _staging(spark, folder, "changes")
+    changed = _written(spark, changed_reports(read_reports(spark, path), updates), staged)
+    delivered = updates.agg(F.count_distinct("id").alias("ids"))
+    counts = storage.one_row_join(changed.agg(F.count_if(~F.col("known")).alias("inserted"), F.count_if("known").alias("updated")), delivered)
+    counts.select(
+        "inserted", "updated", (F.col("ids") - F.col("inserted") - F.col("updated")).alias("unchanged"), F.current_timestamp().alias("merged_at")
+    ).write.mode("append").parquet(_out(spark, folder, "tables", "merge_log"))
+    merge_changes(spark, path, changed, _staging(spark, folder, "merge"))
+    storage.remove_own(spark, staged)
+    return read_reports(spark, path)
 
 
 def arrivals_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """After a merge, recompute arrivals only for trips the delivery touched.
+    """Bring the arrivals table up to date with a late delivery, recomputing only the trips it changes.
 
-    Arrivals are stored partitioned by a hash bucket of the trip; the buckets of
-    affected trips are rewritten with their unaffected trips' rows kept and the
-    affected trips' arrivals recomputed from the merged reports.
+    Arrivals are partitioned by local date, and only dates on which those trips arrive are
+    rewritten. The reports are merged last: a run that stops before that is simply done again.
     """
-    reports_path = build_report_table(spark, folder)
+    reports_path = report_table(spark, folder, "arrival_reports")
     stops = clean_stops(spark, folder)
-    arrivals_path = _out(spark, folder, "tables", "arrivals_by_trip")
+    version = storage.input_version(spark, table_path(folder, PINGS), table_path(folder, STOPS))
+    path = _out(spark, folder, "tables", f"arrivals_by_date-{version}")
 
     def arrivals_of(reports: DataFrame) -> DataFrame:
-        a = extract_arrivals(snap_to_stops(reports, stops, max_distance_m=ARRIVAL_RADIUS_M))
-        return a.withColumn("trip_bucket", _trip_bucket(F.col("trip_id")))
-
-    storage.write_table(arrivals_of(_read_reports(spark, reports_path)), arrivals_path, ["trip_bucket"])
-    updates = clean_pings(spark, folder, UPDATES)
-    before = _read_reports(spark, reports_path)
-    touched_ids = updates.select("id").where(F.col("id").isNotNull()).distinct()
-    affected = (
-        updates.select("trip_id")
-        .unionByName(before.join(touched_ids, "id", "left_semi").select("trip_id"))
-        .where(F.col("trip_id").isNotNull()).distinct()
-    )
-    affected_path = _out(spark, folder, "staging", f"affected-{uuid.uuid4().hex}")
-    storage.write_table(affected, affected_path)
-    affected = spark.read.parquet(affected_path)
-    merge_updates(spark, reports_path, updates, _out(spark, folder, "staging"))
-    merged = _read_reports(spark, reports_path)
-    fresh = arrivals_of(merged.join(affected, "trip_id", "left_semi"))
-    buckets = affected.select(_trip_bucket(F.col("trip_id")).alias("trip_bucket")).distinct()
-    current = spark.read.parquet(arrivals_path)
-    kept = current.join(buckets, "trip_bucket", "left_semi").join(affected, "trip_id", "left_anti")
-    staging = _out(spark, folder, "staging", f"arrivals-{uuid.uuid4().hex}")
-    storage.write_table(kept.unionByName(fresh.select(*kept.columns)), staging)
-    storage.replace_partitions(arrivals_path, buckets, spark.read.parquet(staging), "trip_bucket")
-    storage.remove_own(spark, staging)
-    storage.remove_own(spark, affected_path)
-    return spark.read.parquet(arrivals_path).select(*ARRIVAL_COLUMNS)
+        found = extract_arrivals(snap_to_stops(reports, stops, max_distance_m=ARRIVAL_RADIUS_M))
+        return found.withColumn("arrival_date", local_date(F.col("arrival_time")))
+
+    reports = read_reports(spark, reports_path)
+    if not storage.path_exists(spark, f"{path}/_SUCCESS"):
+        storage.write_table(arrivals_of(reports), path, ["arrival_date"])
+    staged = _staging(spark, folder, "refresh")
+    changed = _written(spark, changed_reports(reports, clean_pings(spark, folder, UPDATES)), f"{staged}/changed")
+    replaced = reports.join(changed.where("known").select("id"), "id", "left_semi")
+    trips = changed.select("trip_id").union(replaced.select("trip_id")).where("trip_id is not null").distinct()
+    trips = _written(spark, trips, f"{staged}/trips")
+    if not trips.isEmpty():
+        kept = reports.join(trips, "trip_id", "left_semi").join(changed.select("id"), "id", "left_anti")
+        fresh = _written(spark, arrivals_of(kept.select(*PING_COLUMNS).unionByName(changed.select(*PING_COLUMNS))), f"{staged}/fresh")
+        current = spark.read.schema(fresh.schema).parquet(path)
+        dates = current.join(trips, "trip_id", "left_semi").select("arrival_date").union(fresh.select("arrival_date")).distinct()
+        dates = _written(spark, dates, f"{staged}/dates")
+        others = current.join(dates, "arrival_date", "left_semi").join(trips, "trip_id", "left_anti")
+        content = _written(spark, others.select(*fresh.columns).unionByName(fresh), f"{staged}/content")
+        storage.replace_partitions(path, dates, content, "arrival_date")
+    merge_changes(spark, reports_path, changed, _staging(spark, folder, "merge"))
+    storage.remove_own(spark, staged)
+    return spark.read.parquet(path).select(*ARRIVAL_COLUMNS)
 
 
 def link_history_incremental(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,17 +99,21 @@ def test_merge_is_idempotent_and_keyed(spark, sf_small):
     assert merged.groupBy("id").count().where("count > 1").count() == 0
     ids = clean_pings(spark, sf_small).select("id").union(clean_pings(spark, sf_small, "position_updates").select("id"))
     assert merged.select("id").distinct().count() == ids.where("id IS NOT NULL").distinct().count()
-    first = sorted(merged.collect())
-    path = jobs._out(spark, sf_small, "tables", jobs.REPORTS_TABLE)
-    jobs.merge_updates(spark, path, clean_pings(spark, sf_small, "position_updates"), jobs._out(spark, sf_small, "staging"))
-    assert sorted(jobs._read_reports(spark, path).collect()) == first
+    first, files = sorted(merged.collect()), set(merged.inputFiles())
+    again = jobs.position_updates_merge(spark, sf_small)
+    assert sorted(again.collect()) == first and set(again.inputFiles()) == files
+    log = spark.read.parquet(jobs._out(spark, sf_small, "tables", "merge_log")).orderBy("merged_at").collect()
+    assert log[0].inserted > 0 and log[0].updated > 0
+    assert (log[-1].inserted, log[-1].updated) == (0, 0) and log[-1].unchanged == sum(log[0][:3])
 
 
 def test_incremental_refresh_equals_full_recompute(spark, sf_small):
     refreshed = jobs.arrivals_incremental_refresh(spark, sf_small)
-    merged = jobs._read_reports(spark, jobs._out(spark, sf_small, "tables", jobs.REPORTS_TABLE))
+    merged = jobs.position_updates_merge(spark, sf_small)
     full = extract_arrivals(snap_to_stops(merged, clean_stops(spark, sf_small))).select(*ARRIVAL_COLUMNS)
     assert rows_close(sorted(refreshed.collect()), sorted(full.collect()))
+    files = set(refreshed.inputFiles())
+    assert set(jobs.arrivals_incremental_refresh(spark, sf_small).inputFiles()) == files
 
 
 def test_incremental_history_equals_full(spark, sf_small):

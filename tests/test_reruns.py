@@ -57,6 +57,20 @@ def test_rerun_after_rows_were_removed(spark, feed):
     assert jobs.link_history_incremental(spark, feed("true")).count() == full
 
 
+def test_correction_moves_a_report_to_another_day(spark, feed):
+    folder = feed("true")
+    before = jobs.position_updates_merge(spark, folder)
+    moved = before.where("start_date is not null").orderBy("id").first()
+    # A made-up delivery: one report corrected to a service day of its own.
+    correction = spark.createDataFrame([moved], before.schema).withColumns(
+        {"start_date": F.lit(20300101), "system_time": F.lit("2030-01-01 00:00:00"), "vehicle_timestamp": F.unix_seconds("vehicle_timestamp")})
+    correction.select([F.col(c).cast("string") for c in correction.columns]).write.mode("overwrite").parquet(f"{folder}/position_updates.parquet")
+    count = before.count()
+    after = jobs.position_updates_merge(spark, folder)
+    assert after.count() == count
+    assert [r.start_date for r in after.where(F.col("id") == moved.id).collect()] == [20300101]
+
+
 def test_emptied_partition_goes(spark, scratch_dir):
     path = f"{scratch_dir}/table"
     storage.write_table(spark.createDataFrame([("a", 1), ("b", 2)], "id string, day int"), path, ["day"])
