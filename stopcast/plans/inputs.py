@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopcast.operators.standardize import standardize_pings, standardize_stops
+from stopcast.operators.standardize import standardize, standardize_pings, standardize_stops
+from stopcast.schema import RAW_TIMETABLE_SCHEMA, TIMETABLE_TYPES
 from stopcast.sources.readers import read_pings, read_stops, table_path
 
 PINGS = "vehicle_positions"
 STOPS = "route_stops"
 UPDATES = "position_updates"
+TIMETABLE = "stop_times"
 
 
 def raw_pings(spark: SparkSession, folder: str, name: str = PINGS) -> DataFrame:
@@ -26,3 +28,11 @@ def clean_pings(spark: SparkSession, folder: str, name: str = PINGS) -> DataFram
 
 def clean_stops(spark: SparkSession, folder: str) -> DataFrame:
     return standardize_stops(raw_stops(spark, folder))
+
+
+def raw_timetable(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(RAW_TIMETABLE_SCHEMA).parquet(table_path(folder, TIMETABLE))
+
+
+def clean_timetable(spark: SparkSession, folder: str) -> DataFrame:
+    return standardize(raw_timetable(spark, folder), TIMETABLE_TYPES)

@@ -19,6 +19,9 @@ PING_COLUMNS = [
 # Column order of a route stop list row.
 STOP_COLUMNS = ["route_id", "stop_id", "sequence", "stop_lat", "stop_lon", "stop_name"]
 
+# Column order of a timetable row: one planned stop of a trip on a service day.
+TIMETABLE_COLUMNS = ["trip_id", "start_date", "route_id", "sequence", "stop_id", "arrival_time", "departure_time"]
+
 
 def all_text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
@@ -26,6 +29,7 @@ def all_text_schema(columns: list[str]) -> T.StructType:
 
 RAW_PING_SCHEMA = all_text_schema(PING_COLUMNS)
 RAW_STOP_SCHEMA = all_text_schema(STOP_COLUMNS)
+RAW_TIMETABLE_SCHEMA = all_text_schema(TIMETABLE_COLUMNS)
 
 # Clean type of each ping column. vehicle_timestamp is epoch seconds that become
 # a timestamp, handled separately by the standardizer.
@@ -56,6 +60,10 @@ STOP_TYPES: dict[str, T.DataType] = {
     "stop_name": T.StringType(),
 }
 
+TIMETABLE_TYPES: dict[str, T.DataType] = {
+    c: T.StringType() if c.endswith("_time") else T.IntegerType() for c in TIMETABLE_COLUMNS
+}
+
 CLEAN_PING_SCHEMA = T.StructType([T.StructField(c, PING_TYPES[c], True) for c in PING_COLUMNS])
 CLEAN_STOP_SCHEMA = T.StructType([T.StructField(c, STOP_TYPES[c], True) for c in STOP_COLUMNS])
 
