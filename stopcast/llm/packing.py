@@ -29,7 +29,7 @@ END_ID = 1
 FILLINGS = 12
 MORE_STEPS = 2_000
 #: Distinct words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 #: Pieces of one length are ranked in this many parts.
 RANK_PARTS = 64
 
@@ -39,11 +39,11 @@ class WordIds(dict):
 
     The vocabulary drops white space and never joins across it, so the ids of a text are
     those of its words in order. Plain words, letters of western European languages with
-    punctuation behind them, go straight to the vocabulary's merges; all others take the
+    ASCII marks behind them, go straight to the vocabulary's merges; all others take the
     tokenizer's full path.
     """
 
-    PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
@@ -51,29 +51,30 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.merges, self.parts = self.tokenizer.model, {}
+        self.merges = self.tokenizer.model
+        self.written = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         written = ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {c: written.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
 
-    def part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            shown = part if part.isascii() else part.translate(self.letters)
-            ids = b"".join([token.id.to_bytes(4, "little") for token in self.merges.tokenize(shown)])
-            if len(self.parts) < REMEMBERED_WORDS:
-                self.parts[part] = ids
-        return ids
-
     def __missing__(self, word: str) -> bytes:
-        plain = self.PLAIN.fullmatch(word)
-        if plain:
-            ids = self.part(plain[1].lower()) + (self.part(plain[2]) if plain[2] else b"")
+        if word.isascii() and word.isalpha():
+            letters, marks = word.lower(), ""
         else:
+            plain = self.PLAIN.fullmatch(word)
+            letters, marks = (plain[1].lower(), plain[2]) if plain else (None, None)
+        if letters is None:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        elif letters != word:
+            ids = self[letters] + (self[marks] if marks else b"")
+        else:
+            ids = self.merged(letters if letters.isascii() else letters.translate(self.letters))
         if len(self) < REMEMBERED_WORDS:
             self[word] = ids
         return ids
 
+    def merged(self, part: str) -> bytes:
+        return b"".join([self.written[token.id] for token in self.merges.tokenize(part)])
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
