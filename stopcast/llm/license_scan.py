@@ -4,10 +4,13 @@ Three phrases are found wherever their words follow one another. Longer notices
 a few wrong, missing or extra characters: a notice is cut into one more part than the
 errors it may have, so one part must occur unchanged. Those exact parts locate the
 candidates, and the regex library's bounded-error matching verifies each and gives its span.
+A word that names the license is matched more strictly than the wording around it, as
+a few errors would turn one short name into another.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +30,10 @@ NOTICES = {
     "gnu lesser general public license": "lgpl",
     "licensed under the apache license": "apache",
     "licensed under the mit license": "mit",
+    "licensed under the bsd license": "bsd",
+    "licensed under the gpl license": "gpl",
+    "licensed under the lgpl license": "lgpl",
+    "licensed under the isc license": "isc",
     "permission is hereby granted free of charge": "mit",
     "redistribution and use in source and binary forms": "bsd",
     "mozilla public license": "mpl",
@@ -36,10 +43,31 @@ NOTICES = {
 }
 #: One error is allowed for so many characters of a notice.
 CHARACTERS_PER_ERROR = 10
+#: Words that tell one license from another, with the errors each may have.
+NAMES = {"apache": 1, "mit": 0, "bsd": 0, "gpl": 0, "lgpl": 0, "isc": 0, "cc": 0, "by": 0}
 #: ASCII characters other than letters and digits part words; letters become lower case.
 _WORDS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
 
+def notice_pattern(text: str, errors: int) -> bytes:
+    """Pattern of a notice whose wording may have ``errors`` errors and whose names only their own.
+
+    A name must stand as a word, but the blank between it and the wording may be missing.
+    """
+    parts = re.split(r"\b(%s)\b" % "|".join(NAMES), text)
+    pattern = ""
+    for i, part in enumerate(parts):
+        if i % 2 == 0:
+            pattern += "(?:%s){e<=%d}" % (regex.escape(part, literal_spaces=True), errors) if part.strip() else part
+            continue
+        before, after = parts[i - 1].split(), parts[i + 1].split()
+        starts = "|".join([r"(?<=\s)", *(rf"(?<=\s{w})" for w in before[-1:])])
+        ends = "|".join([r"(?=\s)", *(rf"(?={w}\s)" for w in after[:1])])
+        name = "(?:%s){e<=%d}" % (part, NAMES[part]) if NAMES[part] else part
+        pattern += f"(?:{starts}){name}(?:{ends})"
+    return pattern.encode()
+
+
 @dataclass
 class Notice:
     label: str
@@ -49,7 +77,7 @@ class Notice:
     def __post_init__(self) -> None:
         cuts = [len(self.text) * i // (self.errors + 1) for i in range(self.errors + 2)]
         self.seeds = [(a, self.text[a:b]) for a, b in zip(cuts, cuts[1:])]
-        self.pattern = regex.compile(rb"(?b)(?:%s){e<=%d}" % (regex.escape(self.text, literal_spaces=True), self.errors))
+        self.pattern = regex.compile(b"(?b)" + notice_pattern(self.text.decode(), self.errors))
 
     def find(self, words: bytes) -> Iterator[tuple[int, int, int]]:
         """``(start, end, errors)`` of the matches in ``words``, in order, without overlaps."""
@@ -65,7 +93,7 @@ class Notice:
                 continue
             region = max(done, start - self.errors), min(len(words), start + len(self.text) + self.errors)
             match = self.pattern.search(words, *region)
-            if match:
+            if match and sum(match.fuzzy_counts) <= self.errors:
                 done = match.end()
                 yield match.start(), match.end(), sum(match.fuzzy_counts)
 
