@@ -1,11 +1,12 @@
 """Secrets in documents: known forms by pattern, others by how random they look.
 
 Three patterns find assigned passwords and keys, cloud access key ids, and long hex
-strings. Further tokens with digits are judged by two character Markov models, one of
+strings. All other long tokens are judged by two character Markov models, one of
 random strings and one of ordinary identifiers: a token is a secret if its characters
 follow one another more likely in random strings, by ``MIN_RATIO`` per character on
 average. The models learn from labelled samples; by default the values that the patterns
-find are the random strings, and the words of sampled documents the ordinary ones.
+find and encoded digests are the random strings, and the words of sampled documents and
+a list of long words and identifiers the ordinary ones.
 
 Everything is built from column functions, so the work stays in the JVM.
 """
@@ -20,13 +21,27 @@ from stopcast.llm.common import documents, text_or_empty, written
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 LONG_HEX = r"[0-9a-f]{32,}"
-#: Tokens of 16 or more characters with a digit, judged by the models.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}"
+#: Tokens of 16 or more characters, judged by the models.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
+#: Shorter tokens, which the models never judge.
+ORDINARY = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{4,15}(?![A-Za-z0-9+/_=-])"
 MIN_ASSIGNED = 8
 #: Least mean log-likelihood ratio of a secret, in nats per character.
 MIN_RATIO = 0.75
 #: Documents whose words stand for ordinary identifiers.
 SAMPLE_DOCUMENTS = 2_000
+#: Random strings added to the values found by pattern, so that letters of every kind are among them.
+RANDOM_SAMPLES = 5_000
+#: Long words and identifiers in their usual styles, which a sample of documents may lack.
+IDENTIFIERS = """
+internationalization responsibilities Geschwindigkeitsbegrenzung anticonstitutionnellement desafortunadamente
+getElementsByClassName createDataFrameFromRows NullPointerException AbstractUserAccountFactory XMLHttpRequestEventTarget
+customer_shipping_address total_amount_including_tax test_reading_of_empty_tables MAX_CONNECTIONS_PER_HOST DEFAULT_TIMEOUT_SECONDS
+state-of-the-art-solutions background-color-transparent content/uploads/images/header /usr/local/share/documents/readme
+---------------------------------------- ======================================== ________________________________________
+""".split()
+#: Times that each of them counts.
+IDENTIFIER_WEIGHT = 100
 MASK = "[REDACTED]"
 
 _FOUND = "array<struct<start:int,end:int,value:string>>"
@@ -92,12 +107,15 @@ def known_secrets(text: Column) -> Column:
 
 
 def default_samples(docs: DataFrame, found: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Labelled tokens: values found by pattern are random, words of sampled documents are not."""
-    secret = found.select(F.explode("known.value").alias("token"), F.lit(True).alias("random"))
-    chosen = found.where("size(known) = 0 and size(candidates) = 0").select("doc_id")
+    """Labelled tokens: values found by pattern and digests are random, identifiers and short words of sampled documents are not."""
+    spark = docs.sparkSession
+    digest = F.rtrim(F.base64(F.unhex(F.sha2(F.col("id").cast("string").cast("binary"), 256))), F.lit("="))
+    secret = found.select(F.explode("known.value").alias("token")).union(spark.range(RANDOM_SAMPLES).select(digest))
+    chosen = found.where(~F.exists("candidates", lambda c: c["value"].rlike("[0-9]")) & (F.size("known") == 0)).select("doc_id")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
-    words = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.explode(F.split("text", r"[^A-Za-z0-9_]+")).alias("token"))
-    return secret.union(words.where("length(token) >= 4").select("token", F.lit(False).alias("random")))
+    words = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))).alias("token"))
+    plain = words.union(spark.range(IDENTIFIER_WEIGHT).select(F.explode(F.array(*map(F.lit, IDENTIFIERS)))))
+    return secret.select("token", F.lit(True).alias("random")).union(plain.select("token", F.lit(False).alias("random")))
 
 
 def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame:
