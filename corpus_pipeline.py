@@ -3,43 +3,78 @@
 Toxic documents go, of exact and near copies one stays, secrets are masked in the
 texts, and what remains is packed into token sequences. Every stage works on all that
 the one before it kept; its result is written to the shared folder and read again.
+Within a stage, rows are told apart by their place in the files and not by ``doc_id``,
+which may be null or repeated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopcast.llm import exact_duplicates, near_duplicates, packing, secret_scan, toxicity
 from stopcast.llm.common import documents, text_or_empty, tokenizer_file, written
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number of its own for each row that stays the same however often it is read.
+
+    It is made of the row's file and place in it, so documents that are not plain files are written first.
+    """
+    if docs._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        docs = written(docs, "documents")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    names = sorted(r["_file"] for r in placed.select("_file").distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(names)), "_number long, _file string")
+    row = F.shiftleft("_number", 40) + F.col("_at")
+    return placed.join(F.broadcast(files), "_file").select(*docs.columns, row.alias("_row"))
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """The documents with their row number as ``doc_id``, for operators that name rows by it."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
+def all_but_one(rows: DataFrame, groups: DataFrame, order: Column) -> DataFrame:
+    """``_row`` of all members of each group in ``groups(_row, group)`` but the one that comes first in ``order``."""
+    members = groups.join(rows.select("_row", "doc_id"), "_row").select("_row", "group", order.alias("order"))
+    first = members.groupBy("group").agg(F.min(F.struct("order", "_row"))["_row"].alias("_row"))
+    return members.join(first, "_row", "left_anti").select("_row")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
-    scored = toxicity.score_toxicity(docs, toxicity.train_on_labels(spark, folder))
-    toxic = written(scored.where(F.col("score") >= toxicity.THRESHOLD).select("doc_id"), "toxic")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    scored = toxicity.score_toxicity(by_row(rows), toxicity.train_on_labels(spark, folder))
+    toxic = written(scored.where(F.col("score") >= toxicity.THRESHOLD).select(F.col("doc_id").alias("_row")), "toxic")
+    return rows.join(toxic, "_row", "left_anti").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    copies = written(exact_duplicates.exact_duplicates(docs).where("not kept").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of equal texts, the one with the largest id."""
+    rows = numbered(docs)
+    found = exact_duplicates.exact_duplicates(by_row(rows)).where("group_size > 1")
+    groups = found.select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group"))
+    copies = written(all_but_one(rows, groups, F.struct(F.col("doc_id").isNull(), -F.col("doc_id"))), "copies")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs, near_duplicates.SHINGLE_WORDS, near_duplicates.MAX_BITS)
-    copies = written(groups.where("doc_id <> component_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = near_duplicates.near_duplicates(by_row(rows), near_duplicates.SHINGLE_WORDS, near_duplicates.MAX_BITS)
+    groups = written(found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group")), "near-groups")
+    copies = written(all_but_one(rows, groups, F.struct(F.col("doc_id").isNull(), "doc_id")), "near-copies")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The same documents with every secret in their texts replaced by a mask."""
-    found = secret_scan.find_secrets(docs).select("doc_id", F.concat("known", "random").alias("_spans"))
+    rows = numbered(docs)
+    found = secret_scan.find_secrets(by_row(rows)).select(F.col("doc_id").alias("_row"), F.concat("known", "random").alias("_spans"))
     changed = written(found.where(F.size("_spans") > 0), "secrets")
     masked = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(secret_scan.mask_spans(text_or_empty(), F.col("_spans")))
-    joined = docs.join(changed, "doc_id", "left").withColumn("text", masked)
+    joined = rows.join(changed, "_row", "left").withColumn("text", masked)
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
     return joined.select(docs.columns)
