@@ -5,7 +5,7 @@ only how many pieces have each length, a table with as many rows as a sequence h
 tokens however large the corpus. On it a branch-and-bound search completes sequences: the largest
 piece left opens one, fillings of the rest that no other filling dominates are tried
 with the least waste first, and branches whose waste cannot beat the best plan found
-so far are pruned. The first plan is the best-fit one. A filling is applied as often
+so far are pruned. The first plan is the best-fit one. A filling is first applied as often
 as the counts allow, so the plan stays small, and the pieces then find their places by
 their rank among those of the same length.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from stopcast.llm.common import documents, tokenizer_file, written
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-#: Fillings tried for a sequence, and sequences completed in search of a better plan than the first.
-FILLINGS = 12
+#: Greedy fillings compared for a sequence of the first plan, and steps in search of a better one.
+GREEDY_FILLINGS = 12
 MORE_STEPS = 2_000
 #: Distinct words whose ids a task remembers.
 REMEMBERED_WORDS = 800_000
@@ -99,68 +100,121 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -
     return typed.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def fillings(counts: np.ndarray, space: int) -> Iterator[tuple[int, ...]]:
-    """Ways to fill ``space`` with pieces that ``counts`` has, each until no other piece fits.
+def best_fit_plan(counts: np.ndarray, size: int) -> list[tuple[tuple[int, ...], int]]:
+    """A plan made without going back: each sequence gets the fullest of a few greedy fillings."""
+    plan, left = [], counts.copy()
+    while left.any():
+        lengths = np.flatnonzero(left)
+        largest = int(lengths[-1])
+        left[largest] -= 1
+        best: list[int] = []
+        for first in lengths[: np.searchsorted(lengths, size - largest, side="right")][::-1][:GREEDY_FILLINGS].tolist():
+            chosen, room, rest = [], size - largest, left.copy()
+            while first is not None:
+                taken = min(int(rest[first]), room // first)
+                chosen += [first] * taken
+                room -= first * taken
+                rest[first] -= taken
+                fitting = lengths[: np.searchsorted(lengths, room, side="right")]
+                fitting = fitting[rest[fitting] > 0]
+                first = int(fitting[-1]) if len(fitting) else None
+            if sum(chosen) > sum(best):
+                best = chosen
+            if room == 0:
+                break
+        left[largest] += 1
+        used, need = np.unique((largest, *best), return_counts=True)
+        times = int((left[used] // need).min())
+        left[used] -= need * times
+        plan.append(((largest, *best), times))
+    return plan
+
+
+def fillings(counts: np.ndarray, space: int, most_waste: int) -> Iterator[tuple[int, ...]]:
+    """Every way to fill ``space`` with pieces that ``counts`` has, the least waste first.
 
-    Each starts with another of the largest lengths that fit and then always takes the
-    largest that fits. A filling beside which another piece fits is dominated by the
-    fuller one, so none is tried; one without waste dominates all others and ends the search.
+    Each length is tried in every multiplicity. Left out are fillings that waste more than
+    ``most_waste``, and dominated ones: those beside which another piece fits, and all
+    others where one piece fills the space alone.
     """
-    lengths = np.flatnonzero(counts)
-    for first in lengths[: np.searchsorted(lengths, space, side="right")][::-1][:FILLINGS].tolist() or [None]:
-        chosen, room, left = [], space, counts.copy()
-        while first is not None:
-            taken = min(int(left[first]), room // first)
-            chosen += [first] * taken
-            room -= first * taken
-            left[first] -= taken
-            fitting = lengths[: np.searchsorted(lengths, room, side="right")]
-            fitting = fitting[left[fitting] > 0]
-            first = int(fitting[-1]) if len(fitting) else None
-        yield tuple(chosen)
-        if room == 0:
+    if space and counts[space]:
+        yield (space,)
+        return
+    lengths = np.flatnonzero(counts[: space + 1])[::-1].tolist()
+    have = [min(int(counts[length]), space // length) for length in lengths]
+    # Bit s of sums[i]: pieces of lengths[i:] can add up to s.
+    within, sums = (1 << space + 1) - 1, [1]
+    for length, most in zip(lengths[::-1], have[::-1]):
+        reached, step = sums[-1], 1
+        while most > 0:
+            taken = min(step, most)
+            reached |= reached << taken * length & within
+            most, step = most - taken, 2 * step
+        sums.append(reached)
+    sums.reverse()
+
+    def adding_up(total: int, at: int) -> Iterator[tuple[int, ...]]:
+        if total == 0:
+            yield ()
             return
+        while sums[at] >> total & 1:
+            length = lengths[at]
+            for taken in range(min(have[at], total // length), 0, -1):
+                if sums[at + 1] >> total - taken * length & 1:
+                    for others in adding_up(total - taken * length, at + 1):
+                        yield (length,) * taken + others
+            at += 1
+
+    for waste in range(min(most_waste, space) + 1):
+        if sums[0] >> space - waste & 1:
+            small = [length for length in lengths if length <= waste]
+            for chosen in adding_up(space - waste, 0):
+                if all(chosen.count(length) == counts[length] for length in small):
+                    yield chosen
 
 
 def plan_sequences(counts: np.ndarray, size: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
     """``(lengths in a sequence, how many such sequences)`` for ``counts[length]`` pieces.
 
-    ``counts`` has ``size + 1`` entries. Stops at a plan that wastes less than one
-    sequence, which is optimal, or after ``MORE_STEPS`` steps beyond the first plan.
+    ``counts`` has ``size + 1`` entries. The search branches on every filling, applied as
+    often as the counts allow or once. It ends with a plan that wastes less than one
+    sequence, which is optimal, when nothing is left to try, or after ``MORE_STEPS`` steps
+    and two for each length; the best plan so far then stands.
     """
     total = int((counts * np.arange(size + 1)).sum())
-    fewest = -(-total // size)
-    best, best_used, steps_left = [], None, MORE_STEPS
-    # Depth first: states still to complete, with the plan that led to each.
-    waiting = [(counts, (), 0, 0)]
-    while waiting and steps_left > 0:
-        left, plan, used, waste = waiting.pop()
-        while left.any():
-            if best_used is not None:
-                steps_left -= 1
-                if steps_left < 0 or waste > (best_used - 1) * size - total:
-                    break
+    best = best_fit_plan(counts, size)
+    best_used = sum(times for _, times in best)
+    left, used, waste, branch = counts.copy(), 0, 0, 0
+    # The steps to the present state, each with the number of the branch it took there.
+    path: list[tuple[tuple[int, ...], int, int]] = []
+    for _ in range(MORE_STEPS + 2 * np.count_nonzero(counts)):
+        if best_used * size - total < size:
+            break
+        step = None
+        if not left.any():
+            best, best_used = [(chosen, times) for chosen, times, _ in path], used
+        elif (spare := (best_used - 1) * size - total - waste) >= 0:
             largest = int(np.flatnonzero(left)[-1])
-            rest = left.copy()
-            rest[largest] -= 1
-            steps = []
-            for chosen in sorted(fillings(rest, size - largest), key=sum):
-                lengths, need = np.unique((largest, *chosen), return_counts=True)
-                times = int((left[lengths] // need).min())
-                after = left.copy()
-                after[lengths] -= need * times
-                steps.append((after, (plan, ((largest, *chosen), times)), used + times, waste + times * (size - largest - sum(chosen))))
-            left, plan, used, waste = steps.pop()
-            waiting = waiting[-MORE_STEPS:] + steps[-1:]
-        else:
-            if best_used is None or used < best_used:
-                best, best_used = [], used
-                while plan:
-                    plan, step = plan
-                    best.append(step)
-            if best_used == fewest:
+            left[largest] -= 1
+            chosen = next(islice(fillings(left, size - largest, spare), branch // 2, None), None)
+            left[largest] += 1
+            if chosen is not None:
+                step = (largest, *chosen)
+        if step is None:
+            if not path:
                 break
-    return best[::-1]
+            step, times, branch = path.pop()
+            sign, branch = -1, branch + 1
+        else:
+            lengths, need = np.unique(step, return_counts=True)
+            lost = size - sum(step)
+            times = 1 if branch % 2 else int(min((left[lengths] // need).min(), spare // lost if lost else total))
+            path.append((step, times, branch))
+            sign, branch = 1, 0
+        lengths, need = np.unique(step, return_counts=True)
+        left[lengths] -= sign * need * times
+        used, waste = used + sign * times, waste + sign * times * (size - sum(step))
+    return best
 
 
 def places(plan: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, int, int, int, int]]:
