@@ -22,14 +22,17 @@ MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
 #: Documents a source needs for thresholds of its own.
 OWN_THRESHOLDS = 200
-#: A limit lies so many times the distance from median to 90th percentile above the latter,
-#: and never below the least limit of its measure.
-REACH = 5.0
+#: A limit lies so many times the distance from median to 75th percentile above the latter,
+#: and at twice the latter at least, as the values of even sources lie close together.
+#: Noisy documents do not move these quantiles until they are a quarter of a source.
+REACH = 10.0
+#: Each measure with its least and greatest limit. However noisy a source is, shares can exceed
+#: theirs. Words have no greatest length, as some languages write whole lines without blanks.
 MEASURES = {
-    "symbol_share": ("n_symbols / n_chars", 0.05),
-    "duplicate_line_share": ("n_dup_lines / n_lines", 0.3),
-    "repeated_word_share": ("n_repeat_words / n_words", 0.2),
-    "mean_word_length": ("word_chars / n_words", 15.0),
+    "symbol_share": ("n_symbols / n_chars", 0.05, 0.5),
+    "duplicate_line_share": ("n_dup_lines / n_lines", 0.3, 0.8),
+    "repeated_word_share": ("n_repeat_words / n_words", 0.2, 0.25),
+    "mean_word_length": ("word_chars / n_words", 15.0, float("inf")),
 }
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
@@ -95,14 +98,14 @@ def thresholds(measured: DataFrame) -> DataFrame:
     )
     whole = sketches.groupBy(F.col("lang").alias("any_lang")).agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
 
-    def limit(measure: str, least: float) -> Column:
+    def limit(measure: str, least: float, greatest: float) -> Column:
         sketch = F.when(F.col("documents") >= OWN_THRESHOLDS, F.col(measure)).otherwise(F.col(f"all_{measure}"))
-        median, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.9))
-        return F.greatest(F.lit(least), high + REACH * (high - median)).alias(f"{measure}_limit")
+        median, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
+        return F.least(F.lit(greatest), F.greatest(F.lit(least), 2 * high, high + REACH * (high - median))).alias(f"{measure}_limit")
 
     both = sketches.join(whole, F.col("lang").eqNullSafe(F.col("any_lang")))
     return both.select(
-        F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *[limit(m, least) for m, (_, least) in MEASURES.items()]
+        F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *[limit(m, *bounds) for m, (_, *bounds) in MEASURES.items()]
     )
 
 
@@ -114,7 +117,7 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     """
     counted = written(count_texts(docs), "text-counts")
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    shares = {m: F.coalesce(F.try_divide(*map(F.col, formula.split(" / "))), F.lit(0.0)) for m, (formula, _) in MEASURES.items()}
+    shares = {m: F.coalesce(F.try_divide(*map(F.col, formula.split(" / "))), F.lit(0.0)) for m, (formula, *_) in MEASURES.items()}
     measured = counted.withColumn("base_failed", base_failed).withColumns(shares)
     limits = thresholds(measured.where("not base_failed"))
     usual = [F.col(m) <= F.coalesce(F.col(f"{m}_limit"), F.lit(float("inf"))) for m in MEASURES]
