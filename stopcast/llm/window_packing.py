@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -33,14 +34,14 @@ ROWS_BYTES = 1 << 25
 
 
 class ByteLevelIds(dict):
-    """Token ids of words, each with the space before it, as little-endian unsigned 32-bit integers.
+    """Token ids of words, each with the space or line end before it, as little-endian unsigned 32-bit integers.
 
     The vocabulary never joins a word to what stands before its space, so the ids of a text are
     those of its words in order. Texts that hold longer runs of white space, which do
     join, are split by the pattern; texts with special tokens go to the tokenizer whole.
     """
 
-    JOINED_SPACE = re.compile(r"\s \s|\s $")
+    JOINED_SPACE = re.compile(r"\s\s(?:\s|$)| \n")
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
@@ -54,23 +55,33 @@ class ByteLevelIds(dict):
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
         others = (b for b in range(256) if b not in printable)
         self.letters = {b: 256 + n for n, b in enumerate(others)}
+        self.space = chr(self.letters[ord(" ")])
+        # Marks, digits and line ends, which are few, and words at the start of a line.
+        self.marks = lru_cache(REMEMBERED_WORDS // 4)(self.merged)
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.pieces(" " + word)
+        if word.isalpha():
+            ids = self.merged(" " + word)
+        else:
+            ids = self.pieces(word if word.startswith("\n") else " " + word)
         if len(self) < REMEMBERED_WORDS:
             self[word] = ids
         return ids
 
     def pieces(self, text: str) -> bytes:
-        as_letters = (piece.encode().decode("latin-1").translate(self.letters) for piece in self.split(text))
-        return b"".join([self.written[token.id] for piece in as_letters for token in self.merges.tokenize(piece)])
+        """Ids of any text, piece by piece; words behind a space may be known already."""
+        return b"".join([self[piece[1:]] if piece[0] == " " and piece[1:].isalpha() else self.marks(piece) for piece in self.split(text)])
+
+    def merged(self, piece: str) -> bytes:
+        letters = piece.replace(" ", self.space) if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.letters)
+        return b"".join([self.written[token.id] for token in self.merges.tokenize(letters)])
 
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.special):
             return b"".join([self.written[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
         if self.JOINED_SPACE.search(text):
             return self.pieces(text)
-        first, *words = text.split(" ")
+        first, *words = text.replace("\n", " \n").split(" ")
         return self.pieces(first) + b"".join(map(self.__getitem__, words))
 
 
