@@ -58,8 +58,7 @@ def link_history_job(spark: SparkSession, folder: str) -> DataFrame:
 def arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stop arrivals with the exploration filters, partitioned by local arrival date.
 
-    Written in dynamic partition-overwrite mode: files are staged and swapped in
-    at commit, so a failed run leaves the previous table intact.
+    The table is replaced only once the new one is complete, so a failed run leaves it as it was.
     """
     a = chain.arrivals(spark, folder, exploration_filters=True)
     dated = a.withColumn("arrival_date", local_date(F.col("arrival_time")))

@@ -55,25 +55,48 @@ def dataset_location(spark: SparkSession, folder: str, *parts: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet table at ``path`` by ``df``.
+    """Replace the Parquet table at ``path`` by ``df``, which may read that table.
 
-    A partitioned table is computed into a folder of its own first, so a run that
-    fails leaves the previous table in place, and partitions that the new result no
-    longer has go. Rows are grouped by partition before they are written, with
-    large partitions split, so the number of files does not grow with tasks x partitions.
+    The new content is written beside the table and takes its place only when complete, so
+    a run that fails leaves the old table readable. The old content stays there, in a
+    folder that readers skip, until the next write overwrites it. Rows are grouped by partition before
+    they are written, with large partitions split, so the number of files does not grow
+    with tasks x partitions.
     """
-    if not partition_by:
-        df.write.mode("overwrite").parquet(path)
-        return
-    staged = f"{path}-staged-{uuid.uuid4().hex}"
-    df.write.parquet(staged)
-    _write_partitions(df.sparkSession.read.schema(df.schema).parquet(staged), path, partition_by, "static")
-    remove_own(df.sparkSession, staged)
-
-
-def _write_partitions(df: DataFrame, path: str, partition_by: list[str], mode: str) -> None:
-    grouped = df.hint("rebalance", *partition_by)
-    grouped.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_by).parquet(path)
+    spare = _beside(path, "spare")
+    grouped = df.hint("rebalance", *partition_by) if partition_by else df
+    grouped.write.mode("overwrite").parquet(spare, partitionBy=partition_by)
+    _swap(df.sparkSession, spare, path)
+
+
+def _beside(path: str, name: str) -> str:
+    parent, own = path.rstrip("/").rsplit("/", 1)
+    return f"{parent}/_{own}-{name}"
+
+
+def _swap(spark: SparkSession, spare: str, path: str) -> None:
+    """Let two folders change places by renaming; a missing ``path`` only takes the other's."""
+    aside = _beside(path, uuid.uuid4().hex)
+    had_table = path_exists(spark, path)
+    if had_table:
+        _rename(spark, path, aside)
+    try:
+        _rename(spark, spare, path)
+    except Exception:
+        if had_table:
+            _rename(spark, aside, path)
+        raise
+    if had_table:
+        _rename(spark, aside, spare)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    if not old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+    spark.catalog.refreshByPath(source)
+    spark.catalog.refreshByPath(target)
 
 
 def replace_partitions(path: str, touched: DataFrame, fresh: DataFrame, column: str) -> None:
@@ -85,7 +108,8 @@ def replace_partitions(path: str, touched: DataFrame, fresh: DataFrame, column:
     left = fresh.select(F.col(column).alias("_left")).distinct()
     emptied = touched.join(left, F.col(column).eqNullSafe(F.col("_left")), "left_anti")
     if emptied.isEmpty():
-        _write_partitions(fresh, path, [column], "dynamic")
+        grouped = fresh.hint("rebalance", column)
+        grouped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
         return
     current = fresh.sparkSession.read.schema(fresh.schema).parquet(path)
     named = touched.select(F.col(column).alias("_touched")).distinct()

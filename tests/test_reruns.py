@@ -79,6 +79,20 @@ def test_emptied_partition_goes(spark, scratch_dir):
     assert sorted(tuple(r) for r in spark.read.parquet(path).select("id", "day").collect()) == [("a", 3), ("b", 2)]
 
 
+@pytest.mark.parametrize("partition_by", [None, ["day"]])
+def test_failed_rewrite_leaves_the_table(spark, scratch_dir, partition_by):
+    path = f"{scratch_dir}/table"
+    old = spark.createDataFrame([(n, n % 3) for n in range(20)], "id int, day int")
+    storage.write_table(old, path, partition_by)
+    failing = old.repartition(4).withColumn("id", F.when(F.col("id") == 13, F.raise_error(F.lit("made to fail")).cast("int")).otherwise(-1))
+    with pytest.raises(Exception, match="made to fail"):
+        storage.write_table(failing, path, partition_by)
+    assert sorted(spark.read.parquet(path).select("id", "day").collect()) == sorted(old.collect())
+    # A table may also be rewritten from its own content.
+    storage.write_table(spark.read.parquet(path).where("day > 0"), path, partition_by)
+    assert spark.read.parquet(path).where("day = 0").count() == 0 < spark.read.parquet(path).count()
+
+
 def test_forest_location_follows_the_input(spark, feed):
     before = modeling.model_location(spark, feed("true"))
     assert modeling.model_location(spark, feed("id LIKE '%1'")) != before
