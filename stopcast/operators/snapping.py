@@ -17,7 +17,7 @@ Plan shape (per ``snap_to_stops``):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopcast.functions.geo import haversine_m
@@ -51,6 +51,16 @@ def partition_by_trip(pings: DataFrame, trip_keys: tuple[str, ...] = ("trip_id",
     return pings.repartition(*trip_keys)
 
 
+def nearest_first(candidates: DataFrame, keys: tuple[str, ...]) -> list[Column]:
+    """The order in which candidates of the same ``keys`` are preferred, without ties between different rows."""
+    tie_break = [c for c in SNAPPED_PING_COLUMNS if c in candidates.columns and c not in keys]
+    return [
+        F.col(DISTANCE).asc(), F.col("sequence").asc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in tie_break],
+        *[F.col(c).asc_nulls_last() for c in ("stop_id", "stop_lat", "stop_lon", "stop_name")],
+    ]
+
+
 def snap_to_stops(
     pings: DataFrame,
     stops: DataFrame,
@@ -81,14 +91,9 @@ def snap_to_stops(
     if max_distance_m is not None:
         valid = valid & (F.col(DISTANCE) <= F.lit(float(max_distance_m)))
     cand = cand.where(valid)
-    tie_break = [c for c in SNAPPED_PING_COLUMNS if c in cand.columns and c not in (*trip_keys, time_col)]
-    w = Window.partitionBy(*trip_keys, time_col).orderBy(
-        F.col(DISTANCE).asc(), F.col("sequence").asc_nulls_last(),
-        *[F.col(c).asc_nulls_last() for c in tie_break],
-        *[F.col(c).asc_nulls_last() for c in ("stop_id", "stop_lat", "stop_lon", "stop_name")],
-    )
+    w = Window.partitionBy(*trip_keys, time_col).orderBy(*nearest_first(cand, (*trip_keys, time_col)))
     out_cols = [c for c in cand.columns]
     return cand.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").select(*out_cols)
 
 
-__all__ = ["DISTANCE", "candidate_stops", "partition_by_trip", "snap_to_stops"]
+__all__ = ["DISTANCE", "candidate_stops", "nearest_first", "partition_by_trip", "snap_to_stops"]

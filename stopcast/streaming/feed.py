@@ -25,12 +25,12 @@ BLOCK_ROWS = 100_000
 _ALLOWED = LATENESS_HOURS * 3600 * 1_000_000
 
 
-def report_stream(spark: SparkSession, folder: str, table: str = "vehicle_positions") -> DataFrame:
+def report_stream(spark: SparkSession, folder: str, table: str = "vehicle_positions", max_files: int = 1000) -> DataFrame:
     """Raw reports as a stream of text rows, from files ``<folder>/<table>*.parquet`` or the part files in such folders.
 
-    ``file`` and ``row`` say where each report stands.
+    ``file`` and ``row`` say where each report stands; a batch takes up to ``max_files`` files.
     """
-    return spark.readStream.schema(RAW_PING_SCHEMA).parquet(f"{folder}/{table}*.parquet").select(
+    return spark.readStream.schema(RAW_PING_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(f"{folder}/{table}*.parquet").select(
         *PING_COLUMNS, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
     )
 
