@@ -42,6 +42,12 @@ def local_date(ts: Column, offset_seconds: int = FEED_UTC_OFFSET_SECONDS) -> Col
     return F.date_from_unix_date(_local_day_number(ts, offset_seconds).cast("int"))
 
 
+def service_date(day: Column) -> Column:
+    """The calendar date of a ``YYYYMMDD`` number, NULL if it is none."""
+    text = day.cast("string")
+    return F.when(text.rlike(r"^\d{8}$"), F.regexp_replace(text, r"^(....)(..)(..)$", "$1-$2-$3").try_cast("date"))
+
+
 def _offset_text(offset_seconds: int) -> str:
     sign = "+" if offset_seconds >= 0 else "-"
     minutes = abs(offset_seconds) // 60

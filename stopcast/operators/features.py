@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopcast.functions.hashing import is_train_trip
@@ -57,14 +57,19 @@ def feature_table(links: DataFrame, history: DataFrame | None = None) -> DataFra
 
 
 def feature_table_train_scope(links: DataFrame, fraction: float = 0.8, seed: int = 42) -> DataFrame:
-    """Feature table whose history comes from training trips only.
+    """Feature table whose history comes from training trips only; see ``scoped_feature_table``."""
+    return scoped_feature_table(links, is_train_trip(F.col("trip_id"), fraction, seed))
+
+
+def scoped_feature_table(links: DataFrame, is_train: Column) -> DataFrame:
+    """Feature table whose history comes from the links for which ``is_train`` holds.
 
     A link key with training history takes it. Otherwise the link gets the
     statistics of all training links of its route, failing that of all training
     links, with ``sample_count`` 0. A test link's label therefore never enters
     its own statistics. Adds ``is_train``.
     """
-    tagged = links.withColumn("is_train", F.coalesce(is_train_trip(F.col("trip_id"), fraction, seed), F.lit(False)))
+    tagged = links.withColumn("is_train", F.coalesce(is_train, F.lit(False)))
     train = tagged.where("is_train")
     by_key = link_stats(train, LINK_KEY)
     by_route = link_stats(train, ["route_id"]).select(
@@ -95,5 +100,5 @@ def feature_table_train_scope(links: DataFrame, fraction: float = 0.8, seed: int
 
 __all__ = [
     "temporal_features", "join_history", "fill_missing_std", "select_features",
-    "feature_table", "feature_table_train_scope",
+    "feature_table", "feature_table_train_scope", "scoped_feature_table",
 ]

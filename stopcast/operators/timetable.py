@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stopcast.functions.clean import clean_text
 from stopcast.functions.geo import haversine_m
-from stopcast.functions.localtime import FEED_UTC_OFFSET_SECONDS, local_hour
+from stopcast.functions.localtime import FEED_UTC_OFFSET_SECONDS, local_hour, service_date
 from stopcast.operators.standardize import standardize
 from stopcast.schema import LINK_KEY, TIMETABLE_TYPES
 
@@ -24,9 +24,7 @@ RECENT_SECONDS = 7 * 24 * 3600
 def planned_time(start_date: Column, clock: Column, offset_seconds: int = FEED_UTC_OFFSET_SECONDS) -> Column:
     """Instant of an ``H:MM:SS`` or ``HH:MM:SS`` time on a ``YYYYMMDD`` service day; NULL if either is unreadable."""
     part = lambda n: F.regexp_extract(clock, r"^(\d{1,2}):([0-5]\d):([0-5]\d)$", n).try_cast("long")
-    digits = start_date.cast("string")
-    day = F.when(digits.rlike(r"^\d{8}$"), F.regexp_replace(digits, r"^(....)(..)(..)$", "$1-$2-$3").try_cast("date"))
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * 86400 + part(1) * 3600 + part(2) * 60 + part(3) - offset_seconds)
+    return F.timestamp_seconds(F.unix_date(service_date(start_date)).cast("long") * 86400 + part(1) * 3600 + part(2) * 60 + part(3) - offset_seconds)
 
 
 def with_planned_times(timetable: DataFrame) -> DataFrame:

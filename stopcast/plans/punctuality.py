@@ -13,13 +13,17 @@ from stopcast.plans.chain import ARRIVAL_INPUT
 from stopcast.plans.inputs import clean_pings, clean_stops, clean_timetable, raw_timetable
 
 
-def run_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def arrivals_per_run(pings: DataFrame, stops: DataFrame) -> DataFrame:
     """Stop arrivals per run, so that a trip id used on two service days is told apart."""
-    reports = clean_pings(spark, folder).select(*ARRIVAL_INPUT, "start_date")
-    near = snap_to_stops(reports, clean_stops(spark, folder), trip_keys=tuple(RUN), max_distance_m=ARRIVAL_RADIUS_M)
+    reports = pings.select(*ARRIVAL_INPUT, "start_date")
+    near = snap_to_stops(reports, stops, trip_keys=tuple(RUN), max_distance_m=ARRIVAL_RADIUS_M)
     return extract_arrivals(near, trip_keys=tuple(RUN))
 
 
+def run_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return arrivals_per_run(clean_pings(spark, folder), clean_stops(spark, folder))
+
+
 def run_links(spark: SparkSession, folder: str) -> DataFrame:
     return link_travel_times(run_arrivals(spark, folder), trip_keys=tuple(RUN))
 
@@ -49,12 +53,6 @@ def stop_location_check(spark: SparkSession, folder: str) -> DataFrame:
     return timetable.stop_locations(clean_pings(spark, folder), clean_stops(spark, folder))
 
 
-def _saved(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    path = storage.dataset_location(df.sparkSession, folder, "tables", name)
-    storage.write_table(df, path, partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
 def punctuality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Daily punctuality report per route, from raw reports and the timetable.
 
@@ -62,12 +60,12 @@ def punctuality_job(spark: SparkSession, folder: str) -> DataFrame:
     any report, and the timetable rows with unreadable values. A rerun replaces all four.
     """
     planned = clean_timetable(spark, folder)
-    _saved(timetable.unreadable_rows(raw_timetable(spark, folder)), folder, "timetable_quarantine")
-    delays = _saved(stop_arrival_delay(spark, folder), folder, "stop_delays", ["start_date"])
-    reported = _saved(clean_pings(spark, folder).select(*RUN).dropna().distinct(), folder, "reported_runs")
+    storage.saved(timetable.unreadable_rows(raw_timetable(spark, folder)), folder, "timetable_quarantine")
+    delays = storage.saved(stop_arrival_delay(spark, folder), folder, "stop_delays", ["start_date"])
+    reported = storage.saved(clean_pings(spark, folder).select(*RUN).dropna().distinct(), folder, "reported_runs")
     runs = planned.select(*RUN, "route_id").dropna(subset=RUN).distinct()
-    _saved(runs.join(reported, RUN, "left_anti"), folder, "missing_runs")
-    return _saved(timetable.punctuality(planned, reported, delays), folder, "punctuality")
+    storage.saved(runs.join(reported, RUN, "left_anti"), folder, "missing_runs")
+    return storage.saved(timetable.punctuality(planned, reported, delays), folder, "punctuality")
 
 
 def eta_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +73,6 @@ def eta_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
 
     The link means used for each service day are written beside the accuracy table.
     """
-    links = _saved(run_links(spark, folder), folder, "run_links")
-    means = _saved(backtest.earlier_link_means(links), folder, "earlier_link_means")
-    return _saved(backtest.ride_errors(links, means), folder, "eta_accuracy")
+    links = storage.saved(run_links(spark, folder), folder, "run_links")
+    means = storage.saved(backtest.earlier_link_means(links), folder, "earlier_link_means")
+    return storage.saved(backtest.ride_errors(links, means), folder, "eta_accuracy")

@@ -69,6 +69,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     _swap(df.sparkSession, spare, path)
 
 
+def saved(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` of the dataset in ``folder`` and read it back."""
+    path = dataset_location(df.sparkSession, folder, "tables", name)
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def _beside(path: str, name: str) -> str:
     parent, own = path.rstrip("/").rsplit("/", 1)
     return f"{parent}/_{own}-{name}"
