@@ -2,10 +2,12 @@
 
 Every language has an interpolated Kneser-Ney model of four characters. Texts are read as
 runs of letters with single blanks between them. The runs of four characters are counted in
-each task and summed, and the models estimated from the counts are sent to the
-executors as arrays sorted by the hash of each run. A document gets the language with the
-lowest cross-entropy per character. How high the cross-entropy may usually be is taken
-from the labelled documents; one beyond that is marked as not recognised.
+each task and summed, and the models estimated from all of them are sent to the
+executors as arrays sorted by the hash of each run. Their size follows the number of
+different runs, so it depends on the alphabets and not on how many documents there are.
+A document gets the language with the lowest cross-entropy per character. How high the
+cross-entropy may usually be is taken from labelled documents that the models were not
+learned from; one beyond that is marked as not recognised.
 """
 
 from __future__ import annotations
@@ -17,15 +19,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopcast.llm.common import documents, fold, written
 
 ORDER = 4
 DISCOUNT = 0.75
-#: Most frequent runs of characters kept per language.
-MAX_RUNS = 200_000
+#: Different characters, as a run has sixteen bits for each.
+CHARACTERS = 1 << 16
 #: Characters counted or scored at a time, so a very long text needs little memory.
 BLOCK = 1_000_000
 UNKNOWN = "und"
@@ -77,16 +79,24 @@ def count_runs(labelled: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "run").agg(F.sum("count").alias("count"))
 
 
+def _found(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``wanted`` stand in ``sorted_values``, and which of them are there."""
+    at = np.minimum(np.searchsorted(sorted_values, wanted), len(sorted_values) - 1)
+    return at, sorted_values[at] == wanted
+
+
 @dataclass
 class LanguageModels:
     """Log-probabilities of the last character of a run, one column per language.
 
-    ``levels[n]`` has the runs of ``n + 1`` characters, sorted by hash, with a row for each.
+    ``levels[n]`` has the runs of ``n + 1`` characters, sorted by hash, with a row for each. ``shares[n]``
+    has the first ``n`` characters of those runs, with the logarithm of what is left there
+    for characters never seen behind them.
     """
 
     languages: list[str]
     levels: list[tuple[np.ndarray, np.ndarray]]
-    unseen: float
+    shares: list[tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def estimate(cls, counts: pd.DataFrame) -> "LanguageModels":
@@ -98,49 +108,53 @@ class LanguageModels:
             level, levels = pd.Series(own["count"].to_numpy(np.float64), own["run"].to_numpy(np.int64).view(np.uint64)), []
             for n in range(ORDER, 0, -1):
                 levels.append(level)
-                shorter = level.index.to_numpy() & masks[n - 1] if n > 1 else None
-                level = pd.Series(1.0, shorter).groupby(level=0).sum() if n > 1 else level
+                level = pd.Series(1.0, level.index.to_numpy() & masks[n - 1]).groupby(level=0).sum()
             by_language[lang] = levels[::-1]
-        tables, unseen = [], 1e-6
-        below = None
+        # Below single characters, all are equally likely.
+        below = np.zeros(1, np.uint64), np.full((1, len(languages)), 1 / CHARACTERS)
+        levels, shares = [], []
         for n in range(1, ORDER + 1):
             every = np.unique(np.concatenate([by_language[lang][n - 1].index.to_numpy() for lang in languages]))
+            contexts, context = np.unique(every >> np.uint64(16), return_inverse=True)
+            left = np.ones((len(contexts), len(languages)))
             chances = np.empty((len(every), len(languages)))
-            context = every >> np.uint64(16)
+            lower = below[1][np.searchsorted(below[0], every & masks[n - 1])]
             for column, lang in enumerate(languages):
                 own = by_language[lang][n - 1]
                 grouped = own.groupby(own.index.to_numpy() >> np.uint64(16)).agg(["sum", "size"])
-                totals = grouped["sum"].reindex(context).to_numpy()
-                kinds = grouped["size"].reindex(context).to_numpy()
-                lower = np.full(len(every), unseen) if below is None else below[1][np.searchsorted(below[0], every & masks[n - 1]), column]
-                seen = np.maximum(own.reindex(every).fillna(0).to_numpy() - DISCOUNT, 0)
-                chances[:, column] = np.where(np.isnan(totals), lower, (seen + DISCOUNT * kinds * lower) / np.where(np.isnan(totals), 1, totals))
-            below = (every, chances)
-            order = np.argsort(every * _MIX)
-            tables.append(((every * _MIX)[order], np.log(chances[order]).astype(np.float32)))
-        return cls(languages, tables, float(np.log(unseen)))
+                at = np.searchsorted(contexts, grouped.index.to_numpy())
+                totals = np.ones(len(contexts))
+                totals[at] = grouped["sum"]
+                left[at, column] = DISCOUNT * grouped["size"] / grouped["sum"]
+                seen = np.zeros(len(every))
+                seen[np.searchsorted(every, own.index.to_numpy())] = own.to_numpy() - DISCOUNT
+                chances[:, column] = seen / totals[context] + left[context, column] * lower[:, column]
+            below = every, chances
+            for tables, runs, values in ((levels, every, chances), (shares, contexts, left)):
+                order = np.argsort(runs * _MIX)
+                tables.append(((runs * _MIX)[order], np.log(values[order]).astype(np.float32)))
+        return cls(languages, levels, shares)
 
     def log_likelihoods(self, runs: np.ndarray) -> np.ndarray:
-        """Sum over ``runs`` for each language. An unseen run counts as its longest seen ending."""
+        """Sum over ``runs`` for each language. An unseen run counts as its ending, in the share left for unseen ones."""
         total, rest = np.zeros(len(self.languages)), runs
         for n in range(ORDER, 0, -1):
-            hashes, chances = self.levels[n - 1]
-            wanted = (rest & np.uint64((1 << 16 * n) - 1)) * _MIX
-            at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-            known = hashes[at] == wanted
+            wanted = rest & np.uint64((1 << 16 * n) - 1)
+            (hashes, chances), (contexts, left) = self.levels[n - 1], self.shares[n - 1]
+            at, known = _found(hashes, wanted * _MIX)
             total += chances[at[known]].sum(axis=0, dtype=np.float64)
             rest = rest[~known]
             if not len(rest):
-                break
-        return total + len(rest) * self.unseen
+                return total
+            at, known = _found(contexts, (wanted[~known] >> np.uint64(16)) * _MIX)
+            total += left[at[known]].sum(axis=0, dtype=np.float64)
+        return total - len(rest) * np.log(CHARACTERS)
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModels | None:
     """Models of all languages in ``labelled(text, lang)``; rows with a null are left out. None without rows."""
-    counts = count_runs(labelled.where("text is not null and lang is not null"))
-    ranked = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "run"))
-    kept = counts.withColumn("rank", ranked).where(F.col("rank") <= MAX_RUNS).drop("rank").toPandas()
-    return LanguageModels.estimate(kept) if len(kept) else None
+    counts = count_runs(labelled.where("text is not null and lang is not null")).toPandas()
+    return LanguageModels.estimate(counts) if len(counts) else None
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
@@ -148,7 +162,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFr
 
     ``score`` is the probability of the language against the others. A text that is
     null or has no letter gets ``und``, score 0 and no cross-entropy, as does every text
-    without models. Other columns of ``docs`` are ignored.
+    without models. Of equally likely languages the first by name is taken. A very long text is
+    read in blocks. Other columns of ``docs`` are ignored; an empty table gives an empty result.
     """
     sent = docs.sparkSession.sparkContext.broadcast(models and vars(models))
 
@@ -186,9 +201,9 @@ def mark_recognised(identified: DataFrame, calibration: DataFrame) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Language of every document, learned from four fifths of the labelled ones."""
+    """Language of every document, learned from three fifths of the labelled ones and calibrated on another fifth."""
     docs = documents(spark, folder)
-    learnable = fold("doc_id", 5) != 0
-    identified = written(identify_languages(docs, learn_languages(docs.where(learnable))), "languages")
-    marked = mark_recognised(identified, identified.where(learnable))
-    return marked.select("doc_id", (~learnable).alias("held_out"), "lang_pred", "score", "recognised")
+    part = fold("doc_id", 5)
+    identified = written(identify_languages(docs, learn_languages(docs.where(part > 1))), "languages")
+    marked = mark_recognised(identified, identified.where(part == 1))
+    return marked.select("doc_id", (part == 0).alias("held_out"), "lang_pred", "score", "recognised")

@@ -51,7 +51,6 @@ class WordIds(dict):
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.merges = self.tokenizer.model
         self.written = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         written = ByteLevel(add_prefix_space=False, use_regex=False)
@@ -232,13 +231,18 @@ def places(plan: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, int,
 
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``size``.
+    """Add ``sequence_id`` and ``offset`` to rows of a written table with a ``length`` from 1 to ``size``.
 
     Pieces of one sequence follow each other without gaps. Which of equally long
-    pieces goes where follows their order by ``doc_id`` and ``piece`` within parts.
+    pieces goes where follows their order by ``doc_id`` and ``piece`` within parts. Pieces
+    as long as a sequence, of which long documents have most, each get one of their own,
+    numbered below 0.
     """
     spark, columns = pieces.sparkSession, pieces.columns
-    parted = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS)).cast("int"))
+    whole = pieces.where(F.col("length") == size).withColumns(
+        {"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
+    )
+    parted = pieces.where(F.col("length") < size).withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS)).cast("int"))
     sizes = parted.groupBy("length", "part").count().toPandas().sort_values(["length", "part"])
     counts = np.bincount(sizes["length"], sizes["count"], size + 1).astype(np.int64)
     sizes["before"] = sizes.groupby("length")["count"].cumsum() - sizes["count"]
@@ -269,13 +273,14 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
         .select(*columns, F.col("rank").cast("long"))
     )
     schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
-    return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
+    return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long").unionByName(whole)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``size`` tokens.
 
-    A null or empty text is one piece that holds the end id alone. Other columns
+    A null or empty text is one piece that holds the end id alone. A special token's name in a text
+    becomes that token, as the tokenizer has it. Other columns
     of ``docs`` are ignored; an empty table gives an empty result.
     """
     return pack(written(token_pieces(docs, tokenizer, size), "pieces"), size)

@@ -1,18 +1,21 @@
 """Quality rules whose thresholds follow each language and source.
 
 Every document gets counts of words, symbols, repeated lines and repeated passages. For
-the share of each kind of noise, mergeable quantile sketches per language and source show
-what is usual there; a document fails if it lies far beyond that. A source with few
-documents uses the merged sketches of its whole language.
+the share of each kind of noise, quantile sketches per language and source show what is
+usual there; a document fails if it lies far beyond that. A sketch counts values in bins
+whose borders grow by a fixed factor: sketches merge by adding up, in any order, and always
+give the same quantiles. Each source starts from the sketch of its whole language, which
+weighs less the more documents the source has.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopcast.llm.common import documents, written
@@ -20,22 +23,26 @@ from stopcast.llm.common import documents, written
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
-#: Documents a source needs for thresholds of its own.
-OWN_THRESHOLDS = 200
-#: A limit lies so many times the distance from median to 75th percentile above the latter,
-#: and at twice the latter at least, as the values of even sources lie close together.
+#: Documents for which the sketch of the whole language counts in that of a source.
+SHARED_WEIGHT = 200
+#: A value is known to lie within so many percent below the border of its bin.
+BIN_PERCENT = 1
+#: A limit lies so many times the distance from median to 75th percentile above the latter.
 #: Noisy documents do not move these quantiles until they are a quarter of a source.
 REACH = 10.0
-#: Each measure with its least and greatest limit. However noisy a source is, shares can exceed
+#: Each measure with what any document may exceed that by, as the values of even sources lie close
+#: together, and its greatest limit. However noisy a source is, shares can exceed
 #: theirs. Words have no greatest length, as some languages write whole lines without blanks.
 MEASURES = {
     "symbol_share": ("n_symbols / n_chars", 0.05, 0.5),
-    "duplicate_line_share": ("n_dup_lines / n_lines", 0.3, 0.8),
+    "duplicate_line_share": ("n_dup_lines / n_lines", 0.35, 0.8),
     "repeated_word_share": ("n_repeat_words / n_words", 0.2, 0.25),
-    "mean_word_length": ("word_chars / n_words", 15.0, float("inf")),
+    "mean_word_length": ("word_chars / n_words", 1.0, float("inf")),
 }
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
+#: Bin of the value 0, below all others.
+EMPTY_BIN = -1_000_000
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_chars"]
 
 
@@ -91,29 +98,47 @@ def count_texts(docs: DataFrame) -> DataFrame:
     return typed.mapInArrow(count, "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in _COUNTS))
 
 
+def sketches(measured: DataFrame) -> DataFrame:
+    """``(lang, source, measure, bin, weight)``: how many documents have a value in each bin; values of 0 have one of their own."""
+    width = math.log1p(BIN_PERCENT / 100)
+    bins = [F.struct(F.lit(m).alias("measure"), F.when(F.col(m) > 0, F.ceil(F.log(m) / width).cast("int")).otherwise(EMPTY_BIN).alias("bin")) for m in MEASURES]
+    binned = measured.select("lang", "source", F.inline(F.array(*bins)))
+    return binned.groupBy("lang", "source", "measure", "bin").agg(F.count("*").cast("double").alias("weight"))
+
+
+def with_language(own: DataFrame) -> DataFrame:
+    """The ``sketches`` of each source with that of its language added, as if it were ``SHARED_WEIGHT`` more documents."""
+    sources = own.select("lang", "source").distinct()
+    total = F.sum("weight").over(Window.partitionBy("lang", "measure"))
+    whole = own.groupBy("lang", "measure", "bin").agg(F.sum("weight").alias("weight")).withColumn("weight", SHARED_WEIGHT * F.col("weight") / total)
+    shared = sources.join(whole.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of"))).drop("of")
+    return own.unionByName(shared).groupBy("lang", "source", "measure", "bin").agg(F.sum("weight").alias("weight"))
+
+
 def thresholds(measured: DataFrame) -> DataFrame:
     """Upper limits ``<measure>_limit`` for each ``lang`` and ``source`` of ``measured``, from its sketches."""
-    sketches = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("documents"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]
-    )
-    whole = sketches.groupBy(F.col("lang").alias("any_lang")).agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
+    group = ["lang", "source", "measure"]
+    every = Window.partitionBy(*group)
+    reached = F.sum("weight").over(every.orderBy("bin")) / F.sum("weight").over(every)
+    placed = with_language(written(sketches(measured), "sketches")).withColumn("reached", reached)
+    value = F.when(F.col("bin") == EMPTY_BIN, 0.0).otherwise(F.pow(F.lit(1 + BIN_PERCENT / 100), "bin"))
+    quantile = lambda q: F.min(F.when(F.col("reached") >= q - 1e-9, value))
+    usual = placed.groupBy(*group).agg(quantile(0.5).alias("median"), quantile(0.75).alias("high"))
 
-    def limit(measure: str, least: float, greatest: float) -> Column:
-        sketch = F.when(F.col("documents") >= OWN_THRESHOLDS, F.col(measure)).otherwise(F.col(f"all_{measure}"))
-        median, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return F.least(F.lit(greatest), F.greatest(F.lit(least), 2 * high, high + REACH * (high - median))).alias(f"{measure}_limit")
+    def limit(measure: str, slack: float, greatest: float) -> Column:
+        found = F.col("high") + REACH * (F.col("high") - F.col("median")) + slack
+        return F.max(F.when(F.col("measure") == measure, F.least(F.lit(greatest), found))).alias(f"{measure}_limit")
 
-    both = sketches.join(whole, F.col("lang").eqNullSafe(F.col("any_lang")))
-    return both.select(
-        F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *[limit(m, *bounds) for m, (_, *bounds) in MEASURES.items()]
-    )
+    limits = usual.groupBy("lang", "source").agg(*[limit(m, *bounds) for m, (_, *bounds) in MEASURES.items()])
+    return limits.withColumnsRenamed({"lang": "limit_lang", "source": "limit_source"})
 
 
 def apply_quality_rules(docs: DataFrame) -> DataFrame:
     """One row per document: its counts, ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts with under 20 words or over 30 percent repeated words.
-    Null languages and sources form groups of their own.
+    Null languages and sources form groups of their own. Repeated rows are judged alike. A null or
+    empty text has no words and fails; an empty table gives an empty result.
     """
     counted = written(count_texts(docs), "text-counts")
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
