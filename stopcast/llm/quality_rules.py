@@ -25,8 +25,8 @@ MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
 #: Documents for which the sketch of the whole language counts in that of a source.
 SHARED_WEIGHT = 200
-#: A value is known to lie within so many percent below the border of its bin.
-BIN_PERCENT = 1
+#: A value lies at most so many percent below the border of its bin.
+BIN_PERCENT = 0.25
 #: A limit lies so many times the distance from median to 75th percentile above the latter.
 #: Noisy documents do not move these quantiles until they are a quarter of a source.
 REACH = 10.0
@@ -36,7 +36,7 @@ REACH = 10.0
 MEASURES = {
     "symbol_share": ("n_symbols / n_chars", 0.05, 0.5),
     "duplicate_line_share": ("n_dup_lines / n_lines", 0.35, 0.8),
-    "repeated_word_share": ("n_repeat_words / n_words", 0.2, 0.25),
+    "repeated_word_share": ("n_repeat_words / n_words", 0.25, 0.28),
     "mean_word_length": ("word_chars / n_words", 1.0, float("inf")),
 }
 SYMBOLS = "#*$%&|<>"
