@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -102,19 +103,28 @@ def scan_text(text: bytes, notices: list[Notice]) -> dict:
     """Places of the phrases and notices in a UTF-8 text, counted in words from 0."""
     words = text.translate(_WORDS).split()
     joined = b" %s " % b" ".join(words)
+    blanks = None
     places, base = [], set()
+
+    def word_at(position: int) -> int:
+        """Number of the word that a position lies in or behind."""
+        nonlocal blanks
+        if blanks is None:
+            blanks = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" "))
+        return int(np.searchsorted(blanks, position, side="right")) - 1
+
     for phrase, label in PHRASES.items():
         wanted = b" %s " % phrase.encode()
         at = joined.find(wanted)
         while at >= 0:
-            places.append(joined.count(b" ", 0, at))
+            places.append(word_at(at))
             base.add(label)
             at = joined.find(wanted, at + 1)
     spans = []
     for notice in notices:
         for start, end, errors in notice.find(joined):
-            first = joined.count(b" ", 0, start + 1) - 1
-            last = max(first, joined.count(b" ", 0, end - 1) - 1)
+            first = word_at(start)
+            last = max(first, word_at(end - 2))
             spans.append({"label": notice.label, "first_word": first, "last_word": last, "likeness": 1 - errors / len(notice.text)})
     return {
         "n_words": len(words),
@@ -129,7 +139,8 @@ def scan_text(text: bytes, notices: list[Notice]) -> dict:
 def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
     """One row per document: ``doc_id``, counts and places of the phrases, and ``spans`` of the notices.
 
-    A null text counts as empty. Other columns of ``docs`` are ignored.
+    A null text counts as empty. The time a text takes grows with its length, however many notices
+    it holds. Other columns of ``docs`` are ignored; an empty table gives an empty result.
     """
     wanted = NOTICES if notices is None else notices
     span = pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("likeness", pa.float64())])

@@ -43,24 +43,44 @@ state-of-the-art-solutions background-color-transparent content/uploads/images/h
 #: Times that each of them counts.
 IDENTIFIER_WEIGHT = 100
 MASK = "[REDACTED]"
+#: Matches whose places are added up together.
+CHUNK_MATCHES = 256
 
 _FOUND = "array<struct<start:int,end:int,value:string>>"
 _SYMBOLS = 128
 
 
 def occurrences(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as ``(start, end, value)`` in characters, end exclusive."""
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    """Leftmost non-overlapping matches as ``(start, end, value)`` in characters, end exclusive.
+
+    Places are added up in chunks of matches first and then over the chunks, so that no long list
+    is copied for every match.
+    """
+    pieces = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
 
     def step(seen: Column, piece: Column) -> Column:
-        start = seen["at"] + F.length(piece["before"])
+        start = seen["at"] + piece["before"]
         end = start + F.coalesce(F.length(piece["value"]), F.lit(0))
         match = F.array(F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value")))
         return F.struct(end.alias("at"), F.when(piece["value"].isNull(), seen["found"]).otherwise(F.concat(seen["found"], match)).alias("found"))
 
+    def shift(seen: Column, chunk: Column) -> Column:
+        moved = F.transform(chunk["found"], lambda m: F.struct(
+            (m["start"] + seen["at"]).alias("start"), (m["end"] + seen["at"]).alias("end"), m["value"].alias("value")))
+        return F.struct((seen["at"] + chunk["at"]).alias("at"), F.concat(seen["found"], F.array(moved)).alias("found"))
+
     nothing = F.array().cast(_FOUND)
     start = F.struct(F.lit(0).alias("at"), nothing.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda seen: seen["found"])).otherwise(nothing)
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_FOUND}>").alias("found"))
+
+    def chunked(every: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(every) - 1) / CHUNK_MATCHES).cast("int"))
+        chunks = F.transform(numbers, lambda n: F.aggregate(F.slice(every, n * CHUNK_MATCHES + 1, F.lit(CHUNK_MATCHES)), start, step))
+        return F.aggregate(chunks, begin, shift, lambda seen: F.flatten(seen["found"]))
+
+    # The pieces are bound to a name, as they would else be cut anew for every chunk.
+    found = F.get(F.transform(F.array(pieces), chunked), F.lit(0))
+    return F.when(text.rlike(pattern), found).otherwise(nothing)
 
 
 def _codes(token: Column) -> Column:
@@ -122,8 +142,9 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame
     """One row per document: ``doc_id``, ``known`` spans and ``random`` spans, as arrays of structs.
 
     A span has ``start`` and ``end`` in characters (end exclusive), ``kind`` and ``value``.
-    Random spans never overlap known ones. A null text counts as empty and has no
-    spans. Other columns of ``docs`` are ignored.
+    Random spans never overlap known ones, and numbers are never random. A null text counts as
+    empty and has no spans. Repeated rows have the same spans. Other columns of ``docs`` are
+    ignored; an empty table gives an empty result.
     """
     text = text_or_empty()
     narrow = docs.select("doc_id", known_secrets(text).alias("known"), occurrences(text, CANDIDATE).alias("candidates"))
@@ -135,7 +156,8 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame
         return F.aggregate(ratios, F.lit(0.0), lambda a, b: a + b) / F.length(token) >= MIN_RATIO
 
     apart = lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"]))
-    judged = F.filter("candidates", lambda c: apart(c) & is_random(c["value"]))
+    # Without a letter it is a number, such as a point in time.
+    judged = F.filter("candidates", lambda c: c["value"].rlike("[A-Za-z]") & is_random(c["value"]) & apart(c))
     return found.withColumn("ratios", model.scalar()).select("doc_id", "known", _of_kind(judged, 3, "random").alias("random"))
 
 
