@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopcast import storage
 from stopcast.operators import diagnostics as diag
 from stopcast.operators import filters, quality, snapping, trips
 from stopcast.operators import features as feat
@@ -144,7 +145,7 @@ def stop_headways(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_reliability(spark: SparkSession, folder: str) -> DataFrame:
-    return trips.link_reliability(chain.links(spark, folder))
+    return trips.link_reliability(storage.checkpointed(chain.links(spark, folder)))
 
 
 def trip_stop_coverage(spark: SparkSession, folder: str) -> DataFrame:
