@@ -28,7 +28,8 @@ from stopcast.operators.trips import ARRIVAL_RADIUS_M, extract_arrivals, link_hi
 from stopcast.plans import chain, modeling
 from stopcast.plans.inputs import PINGS, STOPS, UPDATES, clean_pings, clean_stops, raw_pings, raw_stops
 from stopcast.schema import ARRIVAL_COLUMNS, CLEAN_PING_SCHEMA, FEATURE_COLUMNS, LABEL, LINK_KEY, PING_COLUMNS
-from stopcast.sources.readers import table_path
+from stopcast.plans.renewal import FILE, changed_groups, recorded, report_files
+from stopcast.sources.readers import read_pings, table_path
 
 
 def _out(spark: SparkSession, folder: str, *parts: str) -> str:
@@ -185,14 +186,22 @@ def stop_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 def report_table(spark: SparkSession, folder: str, name: str = "reports") -> str:
     """Location of the clean report table: one row per id, partitioned by service day.
 
-    Built from the report files when they are new or have changed; later runs go on from
-    the table as earlier deliveries left it.
+    Built from the report files on the first run. Later runs go on from the table as earlier
+    deliveries left it and merge the reports of files that are new or have changed.
     """
-    version = storage.input_version(spark, table_path(folder, PINGS))
-    path = _out(spark, folder, "tables", f"{name}-{version}")
+    path, record = _out(spark, folder, "tables", name), _out(spark, folder, "state", f"{name}_files")
+    files = storage.checkpointed(report_files(spark, table_path(folder, PINGS)))
+    fresh = [row["file"] for row in files.join(recorded(spark, record), FILE, "left_anti").select("file").collect()]
     if not storage.path_exists(spark, f"{path}/_SUCCESS"):
         reports = clean_pings(spark, folder)
         storage.write_table(ingest.latest_by_id(reports, reports.limit(0)), path, ["start_date"])
+    elif fresh:
+        staged = _staging(spark, folder, "new-files")
+        delivered = standardize_pings(read_pings(spark, *fresh))
+        merge_changes(spark, path, _written(spark, changed_reports(read_reports(spark, path), delivered), staged), _staging(spark, folder, "merge"))
+        storage.remove_own(spark, staged)
+    if fresh:
+        storage.write_table(files, record)
     return path
 
 
@@ -290,31 +299,30 @@ def arrivals_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def link_history_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain link statistics day by day (local date of the from-stop arrival).
 
-    A table partitioned by day holds each day's mergeable statistics with a digest of
-    the links they were made from. A run recomputes the days whose links have
-    changed, late reports for old days included, and leaves all others as they are.
-    The statistics of all days then combine in one aggregation.
+    Links are computed anew only for trips with reports in files that are new, changed or gone. They
+    replace those trips' links in a table partitioned by day, and the mergeable
+    statistics of the days they touch, late reports for old days included. The statistics of
+    all days then combine in one aggregation.
     """
-    links = _written(spark, chain.links(spark, folder).withColumn("day", local_date(F.col("arrival_time"))),
-                     _out(spark, folder, "tables", "links_by_day"))
-    path = _out(spark, folder, "state", "link_history_by_day")
-    content = F.sum(F.xxhash64(*links.columns).cast("decimal(38,0)")).cast("string")
-    digests = links.groupBy("day").agg(F.concat_ws(":", F.count("*"), content).alias("digest"))
-
-    def day_states(chosen: DataFrame) -> DataFrame:
-        own = chosen.select(F.col("day").alias("_day"), "digest")
-        wanted = links.join(own, F.col("day").eqNullSafe(F.col("_day")))
-        return link_state(wanted, ["day", "digest", *LINK_KEY])
-
-    if not storage.path_exists(spark, path):
-        storage.write_table(day_states(digests), path, ["day"])
-    else:
-        known = spark.read.schema(day_states(digests).schema).parquet(path).select(F.col("day").alias("_day"), F.col("digest").alias("_digest")).distinct()
-        same = F.col("day").eqNullSafe(F.col("_day")) & (F.col("digest") == F.col("_digest"))
-        changed = digests.join(known, same, "left_anti")
-        gone = known.join(digests, F.col("_day").eqNullSafe(F.col("day")), "left_anti").select(F.col("_day").alias("day"))
-        touched = _written(spark, changed.select("day").union(gone), _out(spark, folder, "staging", f"days-{uuid.uuid4().hex}"))
-        if not touched.isEmpty():
-            fresh = _written(spark, day_states(changed), _out(spark, folder, "staging", f"states-{uuid.uuid4().hex}"))
-            storage.replace_partitions(path, touched, fresh, "day")
-    return state_to_history(combine_link_states(spark.read.parquet(path)))
+    stops = clean_stops(spark, folder)
+    state = _out(spark, folder, "state", f"link_history-{storage.input_version(spark, table_path(folder, STOPS))}")
+    links_path, days_path = f"{state}/links", f"{state}/days"
+    trips, reports, held = changed_groups(spark, folder, f"{state}/files", "trip_id")
+    if not trips.isEmpty():
+        near = snap_to_stops(reports.select(*chain.ARRIVAL_INPUT), stops, max_distance_m=ARRIVAL_RADIUS_M)
+        links = link_travel_times(extract_arrivals(near)).withColumn("day", local_date(F.col("arrival_time")))
+        fresh = storage.checkpointed(links)
+        if storage.path_exists(spark, links_path):
+            before = spark.read.schema(fresh.schema).parquet(links_path).select(*fresh.columns)
+            days = before.join(trips, "trip_id", "left_semi").select("day").union(fresh.select("day")).distinct()
+            days = storage.checkpointed(days)
+            others = before.join(days, "day", "left_semi").join(trips, "trip_id", "left_anti")
+            content = storage.checkpointed(others.unionByName(fresh))
+            # The links go last: a run that stops before that finds the same trips to renew.
+            storage.replace_partitions(days_path, days, storage.checkpointed(link_state(content, ["day", *LINK_KEY])), "day")
+            storage.replace_partitions(links_path, days, content, "day")
+        else:
+            storage.write_table(link_state(fresh, ["day", *LINK_KEY]), days_path, ["day"])
+            storage.write_table(fresh, links_path, ["day"])
+        storage.write_table(held, f"{state}/files")
+    return state_to_history(combine_link_states(spark.read.parquet(days_path)))

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stopcast import storage
 from stopcast.operators import assignment
@@ -14,12 +11,12 @@ from stopcast.operators.day_summaries import rolling_percentiles, summarize_days
 from stopcast.operators.nearby import nearest_stops
 from stopcast.operators.progress import ordered_arrivals, run_progress
 from stopcast.operators.reach import earliest_arrivals
-from stopcast.operators.standardize import standardize_pings
 from stopcast.operators.timetable import RUN
 from stopcast.operators.trips import link_travel_times
-from stopcast.plans.inputs import PINGS, STOPS, clean_pings, clean_stops, clean_timetable
+from stopcast.plans.inputs import STOPS, clean_pings, clean_stops, clean_timetable
 from stopcast.plans.punctuality import arrivals_per_run, run_arrivals
-from stopcast.sources.readers import read_pings, table_path
+from stopcast.plans.renewal import changed_groups
+from stopcast.sources.readers import table_path
 
 
 def ordered_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,11 +59,6 @@ def earliest_arrival_job(spark: SparkSession, folder: str) -> DataFrame:
     return storage.saved(earliest_arrivals(clean_timetable(spark, folder), clean_stops(spark, folder)), folder, "earliest_arrivals")
 
 
-def _report_files(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.parquet(table_path(folder, PINGS))
-    return files.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("changed")).distinct()
-
-
 def travel_time_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     """Travel-time percentiles of each link over the last seven days, for every service day.
 
@@ -75,27 +67,14 @@ def travel_time_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     stops_version = storage.input_version(spark, table_path(folder, STOPS))
     state = storage.dataset_location(spark, folder, "state", f"link_days-{stops_version}")
-    summaries, read = f"{state}/summaries", f"{state}/files"
-    columns = "file string, changed timestamp, start_date int"
-    known = spark.read.schema(columns).parquet(read) if storage.path_exists(spark, read) else spark.createDataFrame([], columns)
-    files = storage.checkpointed(_report_files(spark, folder))
-    fresh = [row["file"] for row in files.join(known, ["file", "changed"], "left_anti").select("file").collect()]
-    kept = known.join(files, ["file", "changed"], "left_semi")
-    gone = known.join(files, ["file", "changed"], "left_anti")
-    parts = [kept]
-    if fresh:
-        dated = spark.read.parquet(*fresh).select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("changed"))
-        parts.append(standardize_pings(dated).select("file", "changed", "start_date").distinct())
-    held = storage.checkpointed(reduce(DataFrame.unionByName, parts))
-    days = storage.checkpointed(gone.select("start_date").union(held.where(F.col("file").isin(fresh)).select("start_date")).dropna().distinct())
+    summaries = f"{state}/summaries"
+    days, reports, held = changed_groups(spark, folder, f"{state}/files", "start_date")
     if not days.isEmpty():
-        needed = [row["file"] for row in held.join(days, "start_date", "left_semi").select("file").distinct().collect()]
-        reports = standardize_pings(read_pings(spark, *needed)) if needed else clean_pings(spark, folder).limit(0)
-        links = link_travel_times(arrivals_per_run(reports.join(days, "start_date", "left_semi"), clean_stops(spark, folder)), trip_keys=tuple(RUN))
+        links = link_travel_times(arrivals_per_run(reports, clean_stops(spark, folder)), trip_keys=tuple(RUN))
         renewed = storage.checkpointed(summarize_days(links))
         if storage.path_exists(spark, summaries):
             storage.replace_partitions(summaries, days, renewed, "start_date")
         else:
             storage.write_table(renewed, summaries, ["start_date"])
-        storage.write_table(held, read)
+        storage.write_table(held, f"{state}/files")
     return storage.saved(rolling_percentiles(spark.read.parquet(summaries)), folder, "travel_time_percentiles")

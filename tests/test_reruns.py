@@ -7,7 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from compare import rows_close
 from stopcast import storage
+from stopcast.operators.standardize import standardize_pings
 from stopcast.operators.trips import link_reliability, stop_headways
 from stopcast.plans import core, jobs, modeling
 from stopcast.plans.inputs import clean_pings
@@ -71,6 +73,39 @@ def test_correction_moves_a_report_to_another_day(spark, feed):
     assert [r.start_date for r in after.where(F.col("id") == moved.id).collect()] == [20300101]
 
 
+def test_new_report_files_keep_earlier_deliveries(spark, sf_small, feed):
+    """A correction merged before stays when the feed grows and the delivery is no longer there."""
+    folder = feed("crc32(id) % 2 = 0")
+    first = jobs.position_updates_merge(spark, folder)
+    merged = {r.id for r in clean_pings(spark, folder, "position_updates").select("id").collect()}
+    assert merged <= {r.id for r in first.select("id").collect()}
+    columns = spark.read.parquet(f"{folder}/position_updates.parquet")
+    columns.limit(0).write.mode("overwrite").parquet(f"{folder}/position_updates.parquet")
+    more = spark.read.parquet(f"{sf_small}/vehicle_positions.parquet").where("crc32(id) % 2 = 1")
+    more.write.mode("append").parquet(f"{folder}/vehicle_positions.parquet")
+    # What the old deliveries and all report files give together.
+    assert sorted(jobs.position_updates_merge(spark, folder).collect(), key=repr) == sorted(jobs.position_updates_merge(spark, sf_small).collect(), key=repr)
+
+
+def test_link_history_computes_changed_trips_only(spark, sf_small, feed, monkeypatch):
+    # The same trip is written with and without quotes.
+    part = "crc32(regexp_extract(trip_id, '[0-9]+', 0)) % 4"
+    folder = feed(f"{part} > 0")
+    jobs.link_history_incremental(spark, folder)
+    seen = []
+    original = jobs.snap_to_stops
+    monkeypatch.setattr(jobs, "snap_to_stops", lambda reports, *rest, **more: seen.append(reports) or original(reports, *rest, **more))
+    jobs.link_history_incremental(spark, folder)
+    assert not seen
+    late = spark.read.parquet(f"{sf_small}/vehicle_positions.parquet").where(f"{part} = 0")
+    late.write.mode("append").parquet(f"{folder}/vehicle_positions.parquet")
+    found = jobs.link_history_incremental(spark, folder)
+    assert rows_close(sorted(found.collect()), sorted(core.link_history(spark, folder).select(*found.columns).collect()))
+    trips = {r.trip_id for r in seen[0].select("trip_id").distinct().collect()}
+    delivered = {r.trip_id for r in standardize_pings(late).select("trip_id").dropna().collect()}
+    assert trips == delivered < {r.trip_id for r in clean_pings(spark, folder).select("trip_id").collect()}
+
+
 def test_emptied_partition_goes(spark, scratch_dir):
     path = f"{scratch_dir}/table"
     storage.write_table(spark.createDataFrame([("a", 1), ("b", 2)], "id string, day int"), path, ["day"])

@@ -13,7 +13,7 @@ from stopcast.operators import assignment
 from stopcast.operators.day_summaries import rolling_percentiles, summarize_days
 from stopcast.operators.nearby import near_stops, nearest_stops
 from stopcast.operators.reach import earliest_arrivals
-from stopcast.plans import operations
+from stopcast.plans import operations, renewal
 from stopcast.plans.punctuality import run_links
 
 MIDNIGHT = 1748802600  # 2025-06-02 00:00 at UTC+05:30
@@ -146,8 +146,8 @@ def test_percentiles_read_new_days_only(spark, sf_small, scratch_dir, monkeypatc
     reports = spark.read.parquet(f"{sf_small}/vehicle_positions.parquet").withColumn("day", F.regexp_extract("start_date", r"\d{8}", 0))
     days = sorted(r.day for r in reports.select("day").distinct().collect() if r.day)
     read = []
-    original = operations.read_pings
-    monkeypatch.setattr(operations, "read_pings", lambda spark, *paths: read.append(len(paths)) or original(spark, *paths))
+    original = renewal.read_pings
+    monkeypatch.setattr(renewal, "read_pings", lambda spark, *paths: read.append(len(paths)) or original(spark, *paths))
 
     def deliver(condition) -> list:
         reports.where(condition).drop("day").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/vehicle_positions.parquet")
