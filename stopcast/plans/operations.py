@@ -11,10 +11,11 @@ from stopcast.operators.day_summaries import rolling_percentiles, summarize_days
 from stopcast.operators.nearby import nearest_stops
 from stopcast.operators.progress import ordered_arrivals, run_progress
 from stopcast.operators.reach import earliest_arrivals
+from stopcast.operators.revision import as_timetable, revise_timetable
 from stopcast.operators.timetable import RUN
 from stopcast.operators.trips import link_travel_times
 from stopcast.plans.inputs import STOPS, clean_pings, clean_stops, clean_timetable
-from stopcast.plans.punctuality import arrivals_per_run, run_arrivals
+from stopcast.plans.punctuality import arrivals_per_run, run_arrivals, run_links
 from stopcast.plans.renewal import changed_groups
 from stopcast.sources.readers import table_path
 
@@ -54,6 +55,14 @@ def unknown_route_job(spark: SparkSession, folder: str) -> DataFrame:
     return routes
 
 
+def timetable_revision_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned trips with the travel times that buses need at that hour; also written in the form of the timetable."""
+    planned = clean_timetable(spark, folder)
+    revised = storage.saved(revise_timetable(planned, storage.checkpointed(run_links(spark, folder))), folder, "revised_times")
+    storage.saved(as_timetable(revised, planned), folder, "revised_timetable")
+    return revised.drop("start")
+
+
 def earliest_arrival_job(spark: SparkSession, folder: str) -> DataFrame:
     """How soon each stop can be reached from the main hub in the morning, for every service day of the timetable."""
     return storage.saved(earliest_arrivals(clean_timetable(spark, folder), clean_stops(spark, folder)), folder, "earliest_arrivals")

@@ -13,6 +13,7 @@ from stopcast.operators import assignment
 from stopcast.operators.day_summaries import rolling_percentiles, summarize_days
 from stopcast.operators.nearby import near_stops, nearest_stops
 from stopcast.operators.reach import earliest_arrivals
+from stopcast.operators.revision import as_timetable, revise_timetable
 from stopcast.plans import operations, renewal
 from stopcast.plans.punctuality import run_links
 
@@ -74,6 +75,23 @@ def test_likely_routes(spark):
     assert {r.trip_id for r in fixes.collect()} == {7, 9}
 
 
+def test_revised_timetable(spark):
+    # Made-up plan: the first stop has no time, sequence 5 follows 3, and a run without times stays out.
+    clocks = {1: None, 2: "8:00:00", 3: "8:02:00", 5: None, 6: "8:09:00"}
+    plan = spark.createDataFrame(
+        [(7, 20250602, 1, s, 10 + s, c, None) for s, c in clocks.items()] + [(7, 20250602, 1, None, 9, "8:00:00", None), (8, 20250602, 1, 1, 11, None, None)],
+        "trip_id int, start_date int, route_id int, sequence int, stop_id int, arrival_time string, departure_time string")
+    hour = lambda h: MIDNIGHT + 3600 * h + 60
+    # At 8 o'clock 2 to 3 takes 100 or 120 seconds; 3 to 5 was only seen at 9; 5 to 6 never.
+    times = [(1, 2, 3, hour(8), 100.0), (1, 2, 3, hour(8), 120.0), (1, 2, 3, hour(9), 900.0), (1, 3, 5, hour(9), 50.0), (2, 5, 6, hour(8), 1.0)]
+    links = spark.createDataFrame(times, "route_id int, from_sequence int, to_sequence int, t long, link_travel_time double").withColumn("arrival_time", F.timestamp_seconds("t"))
+    revised = revise_timetable(plan, links)
+    assert sorted(map(tuple, revised.drop("start").collect())) == [
+        (7, 20250602, 1, 2, 0, 0.0), (7, 20250602, 1, 3, 120, 110.0), (7, 20250602, 1, 5, None, 210.0), (7, 20250602, 1, 6, 540, 320.0)]
+    assert [tuple(r)[3:] for r in as_timetable(revised, plan).orderBy("sequence").collect()] == [
+        (2, 12, "08:00:00", "08:00:00"), (3, 13, "08:02:00", "08:02:00"), (5, 15, "08:04:00", "08:04:00"), (6, 16, "08:05:00", "08:05:00")]
+
+
 def plain_arrivals(rows: list, walks: dict, hub: int, start: int) -> dict:
     """Earliest arrival and fewest rides per stop, by trying every journey ride by ride."""
     best = {hub: (start, 0)}
@@ -168,5 +186,7 @@ def test_jobs_on_odd_rows(spark, odd_dir):
     assert operations.trip_assignment_job(spark, odd_dir).where("trip_id is not null").count() > 0
     ranks = operations.unknown_route_job(spark, odd_dir)
     assert ranks.select("trip_id", "start_date").distinct().count() == ranks.where("match_rank = 1").select("trip_id", "start_date").distinct().count()
+    revised = operations.timetable_revision_job(spark, odd_dir)
+    assert revised.count() == revised.dropDuplicates(["trip_id", "start_date", "route_id", "sequence"]).count() > 0
     assert operations.earliest_arrival_job(spark, odd_dir).where("rides > 0").count() > 0
     assert operations.bus_bunching(spark, odd_dir).where("stops < 3 or mean_gap_seconds > 120").count() == 0
