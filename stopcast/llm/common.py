@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopcast.storage import location
+from stopcast.storage import location, remove_own
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +20,10 @@ def labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
+#: Folders that ``written`` made in this session.
+_MADE: list[str] = []
+
+
 def written(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` once to a new table in the shared folder and read it back.
 
@@ -26,10 +31,22 @@ def written(df: DataFrame, name: str, compression: str | None = None) -> DataFra
     executor costs only the tasks it was running.
     """
     path = location(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
+    _MADE.append(path)
     df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Write the result of ``build`` and remove the tables that were written on the way to it."""
+    first = len(_MADE)
+    result = written(build(), name)
+    kept = _MADE.pop()
+    for path in _MADE[first:]:
+        remove_own(spark, path)
+    _MADE[first:] = [kept]
+    return result
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
