@@ -9,11 +9,13 @@ which may be null or repeated.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopcast.llm import exact_duplicates, near_duplicates, packing, secret_scan, toxicity
-from stopcast.llm.common import documents, text_or_empty, tokenizer_file, written
+from stopcast.llm.common import documents, settled, text_or_empty, tokenizer_file, written
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -95,8 +97,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of ``folder``."""
+    """All stages over the documents of ``folder``. Only the results of the stages stay in the shared folder."""
     docs = documents(spark, folder)
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, folder), f"stage-{name.replace(' ', '-')}")
+        docs = settled(spark, partial(stage, spark, docs, folder), f"stage-{name.replace(' ', '-')}")
     return docs
