@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stopcast.operators.features import feature_table, join_history, temporal_features
 from stopcast.operators.model import regression_metrics
-from stopcast.operators.snapping import snap_to_stops
+from stopcast.operators.snapping import candidate_stops, nearest_candidates, nearest_first, snap_to_stops
 from stopcast.operators.standardize import standardize_pings, standardize_stops
 from stopcast.operators.trips import extract_arrivals, link_history, link_travel_times
 from stopcast.schema import RAW_PING_SCHEMA, RAW_STOP_SCHEMA
@@ -89,6 +90,22 @@ def test_equal_stops_lower_sequence_wins(spark):
     assert snap_to_stops(pings, stops).first().sequence == 1
 
 
+def test_each_report_keeps_one_candidate(spark):
+    stops = standardize_stops(spark.createDataFrame(
+        [("1", "101", "2", "12.90", "77.5", "A"), ("1", "102", None, "12.90", "77.5", "B"), ("1", "103", "2", "12.90", "77.5", None),
+         ("1", "104", "3", "12.91", "77.5", "C"), ("1", "104", "3", "12.91", "77.5", "C"), ("1", "105", "4", None, "77.5", "D"),
+         ("2", "106", "1", "12.92", None, "E"), ("3", "107", None, "12.93", "77.5", None)], RAW_STOP_SCHEMA))
+    pings = standardize_pings(spark.createDataFrame(
+        [ping(1, 1, 0, "12.9001"), ping(2, 1, 0, "12.9099"), ping(3, 1, 60, "12.905"), ping(4, 2, 0, None),
+         ping(6, 3, 0, "12.92", route="2"), ping(7, 4, 0, "12.92", route="3"), ping(8, 4, 0, "12.92", route="9")], RAW_PING_SCHEMA))
+    best = Window.partitionBy("id").orderBy(*nearest_first(pings.withColumn("distance_to_stop", F.lit(0)), ("id",)))
+    pairs = candidate_stops(pings, stops).where("distance_to_stop is not null")
+    expected = pairs.withColumn("_rank", F.row_number().over(best)).where("_rank = 1").drop("_rank")
+    kept = nearest_candidates(pings, stops)
+    assert sorted(r.id for r in kept.collect()) == ["p1", "p2", "p3", "p7"]
+    assert kept.columns == expected.columns and kept.exceptAll(expected).isEmpty() and expected.exceptAll(kept).isEmpty()
+
+
 def test_metrics_degenerate(spark):
     const = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0)], "prediction double, link_travel_time double")
     r = regression_metrics(const).first()
