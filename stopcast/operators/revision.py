@@ -1,4 +1,8 @@
-"""A timetable with the travel times that buses really need."""
+"""A timetable with the travel times that buses really need.
+
+The timetable is joined with its own parts by merging sorted rows: as a compressed file it looks small
+enough to be sent whole to every task, which it is not in memory.
+"""
 
 from __future__ import annotations
 
@@ -24,12 +28,12 @@ def revise_timetable(timetable: DataFrame, links: DataFrame) -> DataFrame:
     hour, the median over all hours stands in, then that of the route, then that of all links.
     """
     listed = timetable.dropna(subset=[*TRIP, "sequence"])
-    stops = listed.select(*TRIP, "sequence").distinct().join(planned_stops(listed, ("route_id",)), [*TRIP, "sequence"], "left")
+    stops = listed.select(*TRIP, "sequence").distinct().join(planned_stops(listed, ("route_id",)).hint("merge"), [*TRIP, "sequence"], "left")
     starts = stops.dropna(subset=["scheduled_time"]).groupBy(*TRIP).agg(
         F.min_by("scheduled_time", "sequence").alias("start"), F.min("sequence").alias("first_sequence")
     )
     along = Window.partitionBy(*TRIP).orderBy("sequence")
-    steps = stops.join(starts, TRIP).where("sequence >= first_sequence").select(
+    steps = stops.join(starts.hint("merge"), TRIP).where("sequence >= first_sequence").select(
         *TRIP, "start", "scheduled_time", local_hour(F.col("start")).alias("hour"),
         F.lag("sequence").over(along).alias("from_sequence"), F.col("sequence").alias("to_sequence"),
     )
@@ -54,4 +58,4 @@ def as_timetable(revised: DataFrame, timetable: DataFrame) -> DataFrame:
     minutes = F.round((F.unix_seconds("start") + F.col("proposed_seconds") - F.unix_seconds(planned_time(F.col("start_date"), F.lit("00:00:00")))) / 60).cast("long")
     clock = F.format_string("%02d:%02d:00", F.floor(minutes / 60), minutes % 60)
     stop = timetable.groupBy(*TRIP, "sequence").agg(F.min("stop_id").alias("stop_id"))
-    return revised.join(stop, [*TRIP, "sequence"], "left").select(*TRIP, "sequence", "stop_id", clock.alias("arrival_time"), clock.alias("departure_time"))
+    return revised.join(stop.hint("merge"), [*TRIP, "sequence"], "left").select(*TRIP, "sequence", "stop_id", clock.alias("arrival_time"), clock.alias("departure_time"))
