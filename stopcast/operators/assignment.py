@@ -33,7 +33,8 @@ def assign_trips(reports: DataFrame, timetable: DataFrame) -> DataFrame:
     """The timetable run that fits each journey best, with the mean distance in seconds between its times and the reports.
 
     A run that fits has at least one planned time within the allowed error of a report, so
-    only runs that share such a time slot at a stop are held against a journey.
+    only runs that share such a time slot at a stop are held against a journey. The planned times are
+    joined by merging sorted rows, as they are far larger in memory than their compressed files suggest.
     """
     planned = planned_stops(timetable.where("route_id is not null"), ("route_id",)).select(
         "route_id", *RUN, "sequence", F.unix_seconds("scheduled_time").alias("planned")
@@ -42,10 +43,10 @@ def assign_trips(reports: DataFrame, timetable: DataFrame) -> DataFrame:
     slot = lambda seconds: F.floor(seconds / MOST_ERROR_SECONDS)
     near = F.array_distinct(F.flatten(F.transform("times", lambda t: F.array(slot(t) - 1, slot(t), slot(t) + 1))))
     slots = at_stop.select(*JOURNEY, "sequence", F.explode(near).alias("slot"))
-    candidates = slots.join(planned.withColumn("slot", slot(F.col("planned"))), ["route_id", "sequence", "slot"]).select(*JOURNEY, *RUN).distinct()
+    candidates = slots.join(planned.withColumn("slot", slot(F.col("planned"))).hint("merge"), ["route_id", "sequence", "slot"]).select(*JOURNEY, *RUN).distinct()
     apart = F.aggregate("times", F.lit(0).cast("long"), lambda total, t: total + F.abs(t - F.col("planned")))
     errors = (
-        candidates.join(planned, ["route_id", *RUN]).join(at_stop, [*JOURNEY, "sequence"])
+        candidates.join(planned.hint("merge"), ["route_id", *RUN]).join(at_stop, [*JOURNEY, "sequence"])
         .groupBy(*JOURNEY, *RUN).agg((F.sum(apart) / F.sum(F.size("times"))).alias("error_seconds"))
     )
     best = errors.where(F.col("error_seconds") <= MOST_ERROR_SECONDS).groupBy(*JOURNEY).agg(F.min(F.struct("error_seconds", "start_date", "trip_id")).alias("run"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
+from stopcast.operators.assignment import assign_trips
 from stopcast.operators.revision import as_timetable, revise_timetable
 
 
@@ -33,3 +34,8 @@ def test_revision_merges_the_timetable(plan, stored):
     assert merges(revise_timetable(plan, links)) == 3
     revised = stored("revised", "trip_id int, start_date int, route_id int, sequence int, start timestamp, proposed_seconds double")
     assert merges(as_timetable(revised, plan)) == 1
+
+
+def test_assignment_merges_the_timetable(plan, stored):
+    reports = stored("reports", "vehicle_id int, route_id int, first_report timestamp, vehicle_timestamp timestamp, sequence int, trip_id int, start_date int")
+    assert merges(assign_trips(reports, plan)) == 3
