@@ -2,6 +2,9 @@
 
 A run is one trip on one service day. A planned time counts from midnight of its
 service day on the feed's local clock and may lie past 24 hours.
+
+Timetables and delays grow with the service, but as compressed files they look small enough to be
+sent whole to every task. Joins with them therefore ask for a merge of sorted rows.
 """
 
 from __future__ import annotations
@@ -52,7 +55,7 @@ def planned_stops(timetable: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame
 
 def arrival_delays(arrivals: DataFrame, timetable: DataFrame) -> DataFrame:
     """Seconds from planned to observed arrival for every arrival that the timetable plans; negative when early."""
-    return arrivals.join(planned_stops(timetable), [*RUN, "sequence"]).select(
+    return arrivals.join(planned_stops(timetable).hint("merge"), [*RUN, "sequence"]).select(
         *RUN, "sequence", "route_id", "stop_id", "scheduled_time", "arrival_time",
         (F.unix_seconds("arrival_time") - F.unix_seconds("scheduled_time")).alias("delay_seconds"),
     )
@@ -131,10 +134,10 @@ def punctuality(timetable: DataFrame, reported_runs: DataFrame, delays: DataFram
     """
     day = ["route_id", "start_date"]
     listed = timetable.where("route_id is not null and start_date is not null")
-    trips = listed.select(*day, "trip_id").distinct().join(reported_runs.select(*RUN, F.lit(True).alias("ran")), RUN, "left")
+    trips = listed.select(*day, "trip_id").distinct().join(reported_runs.select(*RUN, F.lit(True).alias("ran")).hint("merge"), RUN, "left")
     by_trip = trips.groupBy(*day).agg(F.count("trip_id").alias("planned_trips"), F.count("ran").alias("run_trips"))
     delay = F.col("delay_seconds")
-    stops = planned_stops(listed, ("route_id",)).join(delays.select(*RUN, "sequence", "delay_seconds"), [*RUN, "sequence"], "left")
+    stops = planned_stops(listed, ("route_id",)).join(delays.select(*RUN, "sequence", "delay_seconds").hint("merge"), [*RUN, "sequence"], "left")
     by_stop = stops.groupBy(*day).agg(
         F.count("*").alias("planned_stops"), F.count(delay).alias("observed_stops"),
         F.count_if(delay < EARLY_SECONDS).alias("early"), F.count_if(delay.between(EARLY_SECONDS, LATE_SECONDS)).alias("on_time"),

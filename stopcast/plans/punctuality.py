@@ -64,7 +64,7 @@ def punctuality_job(spark: SparkSession, folder: str) -> DataFrame:
     delays = storage.saved(stop_arrival_delay(spark, folder), folder, "stop_delays", ["start_date"])
     reported = storage.saved(clean_pings(spark, folder).select(*RUN).dropna().distinct(), folder, "reported_runs")
     runs = planned.select(*RUN, "route_id").dropna(subset=RUN).distinct()
-    storage.saved(runs.join(reported, RUN, "left_anti"), folder, "missing_runs")
+    storage.saved(runs.join(reported.hint("merge"), RUN, "left_anti"), folder, "missing_runs")
     return storage.saved(timetable.punctuality(planned, reported, delays), folder, "punctuality")
 
 

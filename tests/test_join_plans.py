@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from stopcast.operators.assignment import assign_trips
 from stopcast.operators.revision import as_timetable, revise_timetable
+from stopcast.operators.timetable import arrival_delays, punctuality
 
 
 def merges(df: DataFrame) -> int:
@@ -39,3 +40,12 @@ def test_revision_merges_the_timetable(plan, stored):
 def test_assignment_merges_the_timetable(plan, stored):
     reports = stored("reports", "vehicle_id int, route_id int, first_report timestamp, vehicle_timestamp timestamp, sequence int, trip_id int, start_date int")
     assert merges(assign_trips(reports, plan)) == 3
+
+
+def test_delays_merge_the_timetable(plan, stored):
+    arrivals = stored("arrivals", "trip_id int, start_date int, route_id int, sequence int, stop_id int, arrival_time timestamp")
+    delays = arrival_delays(arrivals, plan)
+    assert merges(delays) == 1
+    runs = stored("runs", "trip_id int, start_date int")
+    known = stored("delays", "trip_id int, start_date int, sequence int, delay_seconds long")
+    assert merges(punctuality(plan, runs, known)) == 2
