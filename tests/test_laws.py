@@ -78,6 +78,17 @@ def test_file_sample_picks_smallest_hash(spark, sf_small, scratch_dir):
     assert {r.source_file for r in got.select("source_file").distinct().collect()} == {expected}
 
 
+def test_file_sample_takes_folders_of_parts_as_files(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "many feeds")
+    names = [f"positions_{d}.parquet" for d in range(4)]
+    for i, name in enumerate(names):
+        rows = spark.range(i * 10, i * 10 + 10, 1, 3).select(*[F.col("id").cast("string").alias(c) for c in PING_COLUMNS])
+        rows.write.parquet(os.path.join(folder, name))
+    expected = sorted(range(4), key=lambda i: hashlib.md5(f"42:{names[i]}".encode()).hexdigest())[:2]
+    got = sample_feed_files(spark, folder, k=2, seed=42).select("id", "source_file").collect()
+    assert sorted(map(tuple, got)) == sorted((str(n), names[i]) for i in expected for n in range(i * 10, i * 10 + 10))
+
+
 def test_ping_ingest_accounts_for_every_row(spark, sf_small):
     clean = jobs.ping_ingest_job(spark, sf_small)
     quarantine = spark.read.parquet(jobs._out(spark, sf_small, "tables", "ping_quarantine"))
