@@ -16,7 +16,7 @@ from stopcast.operators import features as feat
 from stopcast.operators import model as mdl
 from stopcast.operators import quality
 from stopcast.operators.quality_report import feature_quality_report as _quality_report
-from stopcast.operators.trips import link_history
+from stopcast.operators.trips import link_history, link_travel_times
 from stopcast.plans import chain
 from stopcast.plans.inputs import PINGS, STOPS
 from stopcast.schema import LABEL, PREDICTORS
@@ -92,8 +92,12 @@ def link_delay_anomalies(spark: SparkSession, folder: str, z_threshold: float =
 
 # The fitted forest ----------------------------------------------------------------
 
-def model_rows(spark: SparkSession, folder: str, scope: str = "all") -> DataFrame:
-    """Deduplicated feature rows with ``split``: history over all links or training links only."""
+def model_rows(spark: SparkSession, folder: str, scope: str = "all", features: DataFrame | None = None) -> DataFrame:
+    """Deduplicated feature rows with ``split``: history over all links or training links only.
+
+    ``features`` is the feature table of that scope, when it is at hand."""
+    if features is not None:
+        return mdl.prepare_train_test(features)
     if scope == "all":
         return mdl.prepare_train_test(shared_features(spark, folder))
     if scope == "train":
@@ -102,12 +106,12 @@ def model_rows(spark: SparkSession, folder: str, scope: str = "all") -> DataFram
     raise ValueError(f"scope must be 'all' or 'train', not {scope!r}")
 
 
-def training_rows(spark: SparkSession, folder: str, scope: str = "all") -> DataFrame:
-    return model_rows(spark, folder, scope).where(F.col("split") == "train").drop("split")
+def training_rows(spark: SparkSession, folder: str, scope: str = "all", features: DataFrame | None = None) -> DataFrame:
+    return model_rows(spark, folder, scope, features).where(F.col("split") == "train").drop("split")
 
 
-def test_rows(spark: SparkSession, folder: str, scope: str = "all") -> DataFrame:
-    return model_rows(spark, folder, scope).where(F.col("split") == "test").drop("split")
+def test_rows(spark: SparkSession, folder: str, scope: str = "all", features: DataFrame | None = None) -> DataFrame:
+    return model_rows(spark, folder, scope, features).where(F.col("split") == "test").drop("split")
 
 
 def model_location(spark: SparkSession, folder: str, scope: str = "all") -> str:
@@ -117,25 +121,26 @@ def model_location(spark: SparkSession, folder: str, scope: str = "all") -> str:
 
 
 def fitted_forest(spark: SparkSession, folder: str, scope: str = "all",
-                  train: DataFrame | None = None) -> PipelineModel:
+                  train: DataFrame | None = None, features: DataFrame | None = None) -> PipelineModel:
     """The forest of the present input files, fitted on the training rows and saved.
 
     A forest fitted earlier in the session serves again as long as no input file
-    has changed. With ``train``, the training rows to use, it is always fitted."""
+    has changed. With ``train``, the training rows to use, it is always fitted.
+    ``features``, the feature table, spares computing it again for a fit."""
     key = model_location(spark, folder, scope)
     if key not in _FITTED or train is not None:
-        rows = train if train is not None else training_rows(spark, folder, scope)
+        rows = train if train is not None else training_rows(spark, folder, scope, features)
         model = mdl.train_forest(rows)
         model.write().overwrite().save(key)
         _FITTED[key] = model
     return _FITTED[key]
 
 
-def saved_forest(spark: SparkSession, folder: str, scope: str = "all") -> PipelineModel:
+def saved_forest(spark: SparkSession, folder: str, scope: str = "all", features: DataFrame | None = None) -> PipelineModel:
     """The forest saved for this dataset, fitting and saving it first when absent."""
     path = model_location(spark, folder, scope)
     if not storage.path_exists(spark, path):
-        fitted_forest(spark, folder, scope)
+        fitted_forest(spark, folder, scope, features=features)
     return PipelineModel.load(path)
 
 
@@ -160,12 +165,11 @@ def forest_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_arrival_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted arrivals along each test trip from its first arrival."""
-    model = fitted_forest(spark, folder)
-    links = shared_links(spark, folder)
-    f = feat.feature_table(links)
-    test = f.where(mdl.split_label(F.col("trip_id")) == "test")
-    scored = mdl.predict_travel_time(model, test)
-    return mdl.trip_arrival_estimates(scored, chain.arrivals(spark, folder))
+    arrivals = storage.checkpointed(chain.arrivals(spark, folder))
+    features = storage.checkpointed(feat.feature_table(link_travel_times(arrivals)))
+    model = fitted_forest(spark, folder, features=features)
+    test = features.where(mdl.split_label(F.col("trip_id")) == "test")
+    return mdl.trip_arrival_estimates(mdl.predict_travel_time(model, test), arrivals)
 
 
 __all__ = [

@@ -89,6 +89,18 @@ def test_file_sample_takes_folders_of_parts_as_files(spark, scratch_dir):
     assert sorted(map(tuple, got)) == sorted((str(n), names[i]) for i in expected for n in range(i * 10, i * 10 + 10))
 
 
+@pytest.mark.parametrize("query", [modeling.trip_arrival_estimates])
+def test_model_queries_find_arrivals_once(spark, sf_small, monkeypatch, query):
+    found, arrivals = [], chain.arrivals
+    monkeypatch.setattr(chain, "arrivals", lambda *args, **kwargs: found.append(args) or arrivals(*args, **kwargs))
+    monkeypatch.setattr(modeling, "_FITTED", {})
+    # The forest itself is of no interest here.
+    monkeypatch.setattr(modeling, "model_location", lambda spark, folder, scope: f"{modeling.storage.shared_root(spark)}/small_forest")
+    monkeypatch.setattr(mdl, "train_forest", lambda train: mdl.forest_pipeline(2, 2).fit(train))
+    query(spark, sf_small)
+    assert len(found) == 1
+
+
 def test_ping_ingest_accounts_for_every_row(spark, sf_small):
     clean = jobs.ping_ingest_job(spark, sf_small)
     quarantine = spark.read.parquet(jobs._out(spark, sf_small, "tables", "ping_quarantine"))
