@@ -145,8 +145,9 @@ def saved_forest(spark: SparkSession, folder: str, scope: str = "all", features:
 
 
 def train_forest(spark: SparkSession, folder: str) -> DataFrame:
-    model = fitted_forest(spark, folder)
-    return mdl.forest_summary(model, training_rows(spark, folder))
+    features = shared_features(spark, folder)
+    model = fitted_forest(spark, folder, features=features)
+    return mdl.forest_summary(model, training_rows(spark, folder, features=features))
 
 
 def predict_travel_time(spark: SparkSession, folder: str) -> DataFrame:
