@@ -151,8 +151,9 @@ def train_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_travel_time(spark: SparkSession, folder: str) -> DataFrame:
-    model = fitted_forest(spark, folder)
-    return mdl.predict_travel_time(model, test_rows(spark, folder))
+    features = shared_features(spark, folder)
+    model = fitted_forest(spark, folder, features=features)
+    return mdl.predict_travel_time(model, test_rows(spark, folder, features=features))
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:

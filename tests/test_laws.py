@@ -89,7 +89,7 @@ def test_file_sample_takes_folders_of_parts_as_files(spark, scratch_dir):
     assert sorted(map(tuple, got)) == sorted((str(n), names[i]) for i in expected for n in range(i * 10, i * 10 + 10))
 
 
-@pytest.mark.parametrize("query", [modeling.train_forest, modeling.trip_arrival_estimates])
+@pytest.mark.parametrize("query", [modeling.train_forest, modeling.predict_travel_time, modeling.trip_arrival_estimates])
 def test_model_queries_find_arrivals_once(spark, sf_small, monkeypatch, query):
     found, arrivals = [], chain.arrivals
     monkeypatch.setattr(chain, "arrivals", lambda *args, **kwargs: found.append(args) or arrivals(*args, **kwargs))
