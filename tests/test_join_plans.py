@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 
 from stopcast.operators.assignment import assign_trips
 from stopcast.operators.revision import as_timetable, revise_timetable
+from stopcast.operators.snapping import candidate_stops
+from stopcast.operators.standardize import standardize_pings
 from stopcast.operators.timetable import arrival_delays, punctuality
+from stopcast.schema import RAW_PING_SCHEMA
 
 
 def merges(df: DataFrame) -> int:
@@ -49,3 +52,11 @@ def test_delays_merge_the_timetable(plan, stored):
     runs = stored("runs", "trip_id int, start_date int")
     known = stored("delays", "trip_id int, start_date int, sequence int, delay_seconds long")
     assert merges(punctuality(plan, runs, known)) == 2
+
+
+def test_reports_are_cleaned_once_for_all_stops(stored):
+    reports = standardize_pings(stored("reports", RAW_PING_SCHEMA))
+    stops = stored("stops", "route_id int, stop_id int, sequence int, stop_lat double, stop_lon double, stop_name string")
+    before_join = candidate_stops(reports, stops)._jdf.queryExecution().executedPlan().toString().split("Join", 1)[1]
+    # Rows are made in full between cleaning and the join.
+    assert "Generate inline" in before_join.split("trim(", 1)[0]
