@@ -90,6 +90,8 @@ def latest_by_id(base: DataFrame, updates: DataFrame) -> DataFrame:
     both = base.select(*PING_COLUMNS, F.lit(0).alias("_src")).unionByName(
         updates.select(*PING_COLUMNS, F.lit(1).alias("_src"))
     ).where(F.col("id").isNotNull())
+    # Ids seldom repeat, so ranking reports before they are brought together would only sort them once more.
+    both = both.repartition("id")
     w = Window.partitionBy("id").orderBy(
         F.col("system_time").desc_nulls_last(), F.col("_src").desc(),
         *[F.col(c).asc_nulls_last() for c in PING_COLUMNS if c not in ("id", "system_time")],

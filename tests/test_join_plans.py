@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from stopcast.operators.assignment import assign_trips
+from stopcast.operators.ingest import latest_by_id
 from stopcast.operators.revision import as_timetable, revise_timetable
 from stopcast.operators.snapping import candidate_stops
 from stopcast.operators.standardize import standardize_pings
 from stopcast.operators.timetable import arrival_delays, punctuality
-from stopcast.schema import RAW_PING_SCHEMA
+from stopcast.schema import CLEAN_PING_SCHEMA, RAW_PING_SCHEMA
 
 
 def merges(df: DataFrame) -> int:
@@ -60,3 +61,9 @@ def test_reports_are_cleaned_once_for_all_stops(stored):
     before_join = candidate_stops(reports, stops)._jdf.queryExecution().executedPlan().toString().split("Join", 1)[1]
     # Rows are made in full between cleaning and the join.
     assert "Generate inline" in before_join.split("trim(", 1)[0]
+
+
+def test_reports_are_sorted_once_to_find_the_latest_of_each_id(stored):
+    latest = latest_by_id(stored("reports", CLEAN_PING_SCHEMA), stored("updates", CLEAN_PING_SCHEMA))
+    ranked, brought_together = latest._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)
+    assert "Sort" in ranked and "Sort" not in brought_together
