@@ -11,6 +11,7 @@ from stopcast.operators.revision import as_timetable, revise_timetable
 from stopcast.operators.snapping import candidate_stops
 from stopcast.operators.standardize import standardize_pings
 from stopcast.operators.timetable import arrival_delays, punctuality
+from stopcast.plans import core
 from stopcast.schema import CLEAN_PING_SCHEMA, RAW_PING_SCHEMA
 
 
@@ -67,3 +68,10 @@ def test_reports_are_sorted_once_to_find_the_latest_of_each_id(stored):
     latest = latest_by_id(stored("reports", CLEAN_PING_SCHEMA), stored("updates", CLEAN_PING_SCHEMA))
     ranked, brought_together = latest._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)
     assert "Sort" in ranked and "Sort" not in brought_together
+
+
+def test_copies_are_looked_for_only_once_brought_together(spark, stored, scratch_dir):
+    stored("vehicle_positions.parquet", RAW_PING_SCHEMA)
+    distinct = core.dedup_pings(spark, str(scratch_dir))
+    compared, brought_together = distinct._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)
+    assert "Aggregate" in compared and "Aggregate" not in brought_together
