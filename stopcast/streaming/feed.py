stream_trip_arrivals: find late reports without shuffling all of them

Symptom: Before sessions were built, every report was read and cleaned four times and shuffled whole twice, only to learn the greatest fix time before its block of rows.
Evidence: Over 3.04 million reports, 501 of the 662 MB shuffled came from that step; the table joined there had 37 rows, one per 100,000 reports.
Fix: Work out the greatest times once and send that small table to every task. Only blocks that raise the greatest time and span more than four hours are put in order; it settles all others as it is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1391 -> 1031 s, shuffle 4.82 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.31 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 336 -> 72 MB; at 6 GB of input CPU 5822 -> 3864 s, shuffle 30.07 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 19.05 -> 14.30 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 738 -> 73 MB; with hot keys, at 1 GB of input CPU 1414 -> 1064 s, shuffle 4.83 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.30 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 336 -> 72 MB.

@@ -40,27 +40,24 @@ def mark_late(reports: DataFrame, newest: int | None = None, block_rows: int = B
 
     ``newest`` is the greatest fix time of all reports before these, in microseconds.
     Greatest times are taken per block of rows and carried forward over blocks and
-    files; only blocks that may hold a late row are put in order.
+    files. They settle all rows of a block, unless the block raises the greatest time and
+    spans more than ``LATENESS``; only the rows of such blocks are put in order.
     """
     before = (Window.unboundedPreceding, -1)
     rows = reports.withColumns({"fix_micros": F.unix_micros(EVENT_TIME), "_block": F.floor(F.col("row") / block_rows)})
     blocks = rows.groupBy("file", "_block").agg(F.max("fix_micros").alias("_newest"), F.min("fix_micros").alias("_oldest"))
-    # One row per file of a batch, so this window stays small.
-    earlier_files = F.max("_newest").over(Window.orderBy("file").rowsBetween(*before))
-    files = blocks.groupBy("file").agg(F.max("_newest").alias("_newest")).select(
-        "file", F.greatest(earlier_files, F.lit(newest).cast("long")).alias("_before_file")
+    # One row per block of a batch, so this window and the copy that every task gets stay small.
+    carried = F.greatest(F.max("_newest").over(Window.orderBy("file", "_block").rowsBetween(*before)), F.lit(newest).cast("long"))
+    raised = F.coalesce(F.col("_newest") > F.col("_carried"), F.lit(True))
+    known = blocks.withColumn("_carried", carried).select(
+        "file", "_block", "_carried", (raised & (F.col("_oldest") < F.col("_newest") - _ALLOWED)).alias("_unsettled")
     )
-    earlier_blocks = F.max("_newest").over(Window.partitionBy("file").orderBy("_block").rowsBetween(*before))
-    carried = blocks.withColumn("_before_block", earlier_blocks).join(files, "file").select(
-        "file", "_block", F.greatest("_before_block", "_before_file").alias("_carried"),
-        (F.col("_oldest") < F.greatest("_newest", "_before_block", "_before_file") - _ALLOWED).alias("_suspect"),
-    )
-    placed = rows.join(carried, ["file", "_block"])
+    placed = rows.join(F.broadcast(known), ["file", "_block"])
+    late = lambda greatest: F.coalesce(F.col("fix_micros") < greatest - _ALLOWED, F.lit(False))
     earlier_rows = F.max("fix_micros").over(Window.partitionBy("file", "_block").orderBy("row").rowsBetween(*before))
-    late = F.coalesce(F.col("fix_micros") < F.greatest(earlier_rows, "_carried") - _ALLOWED, F.lit(False))
-    ordered = placed.where("_suspect").withColumn("late", late)
-    calm = placed.where("_suspect is not true").withColumn("late", F.lit(False))
-    return ordered.unionByName(calm).select(*reports.columns, "fix_micros", "late")
+    ordered = placed.where("_unsettled").withColumn("late", late(F.greatest(earlier_rows, "_carried")))
+    settled = placed.where("_unsettled is not true").withColumn("late", late(F.col("_carried")))
+    return ordered.unionByName(settled).select(*reports.columns, "fix_micros", "late")
 
 
 def accept_reports(spark: SparkSession, folder: str, base: str) -> None:

@@ -24,6 +24,23 @@ def test_greatest_time_is_carried_over_blocks_and_files(spark, block_rows):
     assert mark_late(reports, newest=30 * 3_600_000_000, block_rows=block_rows).where("not late").count() == 0
 
 
+def test_rows_without_fix_time_and_old_files_are_judged_by_row_order(spark):
+    hour, rows = 3_600_000_000, [("a", 0, None), ("a", 1, 10), ("b", 0, 2), ("b", 1, None), ("b", 2, 9), ("b", 2, 9), ("c", 0, None)]
+    reports = spark.createDataFrame(rows, "file string, row long, hour int").withColumn("vehicle_timestamp", F.timestamp_seconds(F.col("hour") * 3600))
+    for block_rows in (1, 1000):
+        got = mark_late(reports, block_rows=block_rows)
+        assert sorted((r["file"], r["row"]) for r in got.where("late").collect()) == [("b", 0)]
+        assert got.count() == len(rows)
+        assert mark_late(reports, newest=14 * hour, block_rows=block_rows).where("late").count() == 3
+
+
+def test_reports_are_not_shuffled_to_meet_the_greatest_time_before_them(spark):
+    reports = spark.createDataFrame([], "file string, row long, vehicle_timestamp timestamp, label string")
+    plan = mark_late(reports)._jdf.queryExecution().executedPlan().toString()
+    # Only blocks whose rows must be put in order are brought together.
+    assert "SortMergeJoin" not in plan and plan.count("Window [max(fix_micros") == 1
+
+
 def test_streams_drop_late_rows(spark, odd_dir):
     path = f"{odd_dir}/vehicle_positions.parquet"
     greatest, kept, late = None, set(), 0
