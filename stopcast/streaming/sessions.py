stream_trip_arrivals: send the stop list to the reports, not the reports to the stops

Symptom: When sessions close, all their fixes were copied to every task, so memory and traffic grew with the length of the feed, and the fixes were shuffled twice more afterwards.
Evidence: The batch that closes sessions was planned as if it held no rows. Over 3.04 million reports it broadcast 74 MB of fixes and shuffled 111 MB, in four tasks, one for each part of the stop list.
Fix: Always send the stop list, whose size does not depend on the reports. Fixes stay where their trip is, so finding arrivals needs no further shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1391 -> 1031 s, shuffle 4.82 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.31 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 336 -> 72 MB; at 6 GB of input CPU 5822 -> 3864 s, shuffle 30.07 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 19.05 -> 14.30 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 738 -> 73 MB; with hot keys, at 1 GB of input CPU 1414 -> 1064 s, shuffle 4.83 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.30 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 336 -> 72 MB.

@@ -46,7 +46,8 @@ def session_arrivals(sessions: DataFrame, stops: DataFrame) -> DataFrame:
     fixes = sessions.select("trip_id", "session_start", F.explode("fixes").alias("f")).select(
         "trip_id", "session_start", *[F.col(f"f.{c}").alias(c) for c in FIX_FIELDS]
     )
-    snapped = snap_to_stops(fixes, stops, trip_keys=SESSION_KEYS, max_distance_m=ARRIVAL_RADIUS_M)
+    # How many fixes a micro-batch holds is not known when it is planned; the stop list is always the small side.
+    snapped = snap_to_stops(fixes, F.broadcast(stops), trip_keys=SESSION_KEYS, max_distance_m=ARRIVAL_RADIUS_M)
     return extract_arrivals(snapped, trip_keys=SESSION_KEYS).select(*ARRIVAL_COLUMNS, "session_start")
 
 

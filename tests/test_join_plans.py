@@ -12,7 +12,8 @@ from stopcast.operators.snapping import candidate_stops
 from stopcast.operators.standardize import standardize_pings
 from stopcast.operators.timetable import arrival_delays, punctuality
 from stopcast.plans import core
-from stopcast.schema import CLEAN_PING_SCHEMA, RAW_PING_SCHEMA
+from stopcast.schema import CLEAN_PING_SCHEMA, CLEAN_STOP_SCHEMA, RAW_PING_SCHEMA
+from stopcast.streaming.sessions import session_arrivals
 
 
 def merges(df: DataFrame) -> int:
@@ -75,3 +76,10 @@ def test_copies_are_looked_for_only_once_brought_together(spark, stored, scratch
     distinct = core.dedup_pings(spark, str(scratch_dir))
     compared, brought_together = distinct._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)
     assert "Aggregate" in compared and "Aggregate" not in brought_together
+
+
+def test_fixes_of_sessions_are_shuffled_once_and_stops_sent_to_them(spark):
+    fix = "struct<vehicle_timestamp: timestamp, route_id: int, latitude: double, longitude: double, id: string>"
+    sessions = spark.createDataFrame([], f"trip_id int, session_start timestamp, session_end timestamp, fixes array<{fix}>")
+    plan = session_arrivals(sessions, spark.createDataFrame([], CLEAN_STOP_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
