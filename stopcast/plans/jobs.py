@@ -216,12 +216,15 @@ def _staging(spark: SparkSession, folder: str, name: str) -> str:
 def changed_reports(reports: DataFrame, updates: DataFrame) -> DataFrame:
     """Rows of a delivery that an id-keyed report table lacks and should hold.
 
-    ``known`` says whether the table has another version of the report.
+    ``known`` says whether the table has another version of the report, whose trip and
+    service day are then ``old_trip_id`` and ``old_start_date``.
     """
     delivered = updates.select(*PING_COLUMNS).where(F.col("id").isNotNull())
-    present = reports.join(delivered.select("id").distinct(), "id", "left_semi").select(*PING_COLUMNS)
+    # At most as large as the delivery, and kept because it is needed three times.
+    present = storage.checkpointed(reports.join(delivered.select("id").distinct(), "id", "left_semi").select(*PING_COLUMNS))
     changed = ingest.latest_by_id(present, delivered).select(*PING_COLUMNS).subtract(present)
-    return changed.join(present.select("id", F.lit(True).alias("known")), "id", "left").fillna(False, ["known"])
+    old = present.select("id", F.lit(True).alias("known"), *[F.col(c).alias(f"old_{c}") for c in ("trip_id", "start_date")])
+    return changed.join(old, "id", "left").fillna(False, ["known"])
 
 
 def merge_changes(spark: SparkSession, path: str, changed: DataFrame, staged: str) -> None:
@@ -230,8 +233,8 @@ def merge_changes(spark: SparkSession, path: str, changed: DataFrame, staged: st
     ``changed`` must not read the table. ``staged`` is a new folder for the days' content.
     """
     reports = read_reports(spark, path)
-    replaced = reports.join(changed.where("known").select("id"), "id", "left_semi")
-    days = _written(spark, changed.select("start_date").union(replaced.select("start_date")).distinct(), f"{staged}/days")
+    days = changed.select("start_date").union(changed.where("known").select("old_start_date")).distinct()
+    days = _written(spark, days, f"{staged}/days")
     if not days.isEmpty():
         named = days.withColumnRenamed("start_date", "_day")
         kept = reports.join(named, F.col("start_date").eqNullSafe(F.col("_day")), "left_semi").join(changed.select("id"), "id", "left_anti")
@@ -271,7 +274,9 @@ def arrivals_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     path = _out(spark, folder, "tables", f"arrivals_by_date-{version}")
 
     def arrivals_of(reports: DataFrame) -> DataFrame:
-        found = extract_arrivals(snap_to_stops(reports, stops, max_distance_m=ARRIVAL_RADIUS_M))
+        # Ids do not repeat here, so no other column can decide between two reports.
+        slim = reports.select("id", *chain.ARRIVAL_INPUT)
+        found = extract_arrivals(snap_to_stops(slim, stops, max_distance_m=ARRIVAL_RADIUS_M))
         return found.withColumn("arrival_date", local_date(F.col("arrival_time")))
 
     reports = read_reports(spark, reports_path)
@@ -279,8 +284,7 @@ def arrivals_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
         storage.write_table(arrivals_of(reports), path, ["arrival_date"])
     staged = _staging(spark, folder, "refresh")
     changed = _written(spark, changed_reports(reports, clean_pings(spark, folder, UPDATES)), f"{staged}/changed")
-    replaced = reports.join(changed.where("known").select("id"), "id", "left_semi")
-    trips = changed.select("trip_id").union(replaced.select("trip_id")).where("trip_id is not null").distinct()
+    trips = changed.select("trip_id").union(changed.where("known").select("old_trip_id")).where("trip_id is not null").distinct()
     trips = _written(spark, trips, f"{staged}/trips")
     if not trips.isEmpty():
         kept = reports.join(trips, "trip_id", "left_semi").join(changed.select("id"), "id", "left_anti")

@@ -13,6 +13,7 @@ from stopcast.operators.standardize import standardize_pings
 from stopcast.operators.trips import link_reliability, stop_headways
 from stopcast.plans import core, jobs, modeling
 from stopcast.plans.inputs import clean_pings
+from stopcast.schema import CLEAN_PING_SCHEMA
 from stopcast.sources import discovery
 from stopcast.streaming import health, ingest, sessions
 
@@ -164,3 +165,17 @@ def test_headway_across_midnight(spark):
         F.lit(1).alias("route_id"), F.lit(5).alias("sequence"), "trip_id", F.col("t").cast("timestamp").alias("arrival_time"))
     got = sorted((r.trip_id, r.prev_trip_id, r.headway_seconds) for r in stop_headways(arrivals).collect())
     assert got == [(2, 1, 1200), (3, 2, 172800)]
+
+
+def test_changes_name_what_they_replace_without_another_look_at_the_table(spark, scratch_dir):
+    # Made-up reports: one unchanged, one that moves to another trip and day, one without a trip before, one new and twice.
+    columns = "id string, system_time string, trip_id int, start_date int"
+    held = [("a", "1", 1, 20250101), ("b", "1", 2, 20250101), ("c", "1", None, None), ("d", "1", 4, 20250102)]
+    delivered = [("a", "1", 1, 20250101), ("b", "2", 3, 20250103), ("c", "2", 3, 20250103), ("e", "2", 5, None), ("e", "2", 5, None), (None, "2", 6, None)]
+    full = lambda rows: spark.createDataFrame(rows, columns).select(
+        *[(F.col(f.name) if f.name in columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in CLEAN_PING_SCHEMA])
+    full(held).write.parquet(f"{scratch_dir}/held")
+    changed = jobs.changed_reports(spark.read.parquet(f"{scratch_dir}/held"), full(delivered))
+    assert changed.inputFiles() == []
+    found = changed.select("id", "trip_id", "known", "old_trip_id", "old_start_date").orderBy("id").collect()
+    assert [tuple(r) for r in found] == [("b", 3, True, 2, 20250101), ("c", 3, True, None, None), ("e", 5, False, None, None)]
