@@ -20,7 +20,10 @@ MOST_ERROR_SECONDS = 1800
 
 def journeys(pings: DataFrame, stops: DataFrame) -> DataFrame:
     """Reports near a stop of their route, by vehicle and route alone, with the ``first_report`` of their journey."""
-    snapped = snap_to_stops(pings, stops, trip_keys=tuple(VEHICLE), max_distance_m=ARRIVAL_RADIUS_M).where("sequence is not null")
+    # Of reports at one time, id, time of polling and run decide which counts; columns behind them change nothing here.
+    deciding = ("id", "system_time", *RUN, *VEHICLE, "vehicle_timestamp", "latitude", "longitude")
+    slim = pings.select(*[c for c in pings.columns if c in deciding])
+    snapped = snap_to_stops(slim, stops, trip_keys=tuple(VEHICLE), max_distance_m=ARRIVAL_RADIUS_M).where("sequence is not null")
     in_time = Window.partitionBy(*VEHICLE).orderBy("vehicle_timestamp")
     silence = F.unix_seconds("vehicle_timestamp") - F.lag(F.unix_seconds("vehicle_timestamp")).over(in_time)
     starts = F.when(F.coalesce(silence > JOURNEY_GAP_SECONDS, F.lit(True)), F.col("vehicle_timestamp"))

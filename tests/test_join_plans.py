@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
-from stopcast.operators.assignment import assign_trips
+from stopcast.operators.assignment import assign_trips, journeys
 from stopcast.operators.ingest import latest_by_id
 from stopcast.operators.revision import as_timetable, revise_timetable
 from stopcast.operators.snapping import candidate_stops
@@ -48,6 +48,12 @@ def test_assignment_merges_the_timetable(plan, stored):
     assert merges(assign_trips(reports, plan)) == 3
 
 
+def test_journeys_shuffle_only_columns_that_matter(stored):
+    found = journeys(stored("reports", CLEAN_PING_SCHEMA), stored("stops", CLEAN_STOP_SCHEMA))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "system_time" in plan and "schedule_relationship" not in plan
+
+
 def test_delays_merge_the_timetable(plan, stored):
     arrivals = stored("arrivals", "trip_id int, start_date int, route_id int, sequence int, stop_id int, arrival_time timestamp")
     delays = arrival_delays(arrivals, plan)

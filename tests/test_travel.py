@@ -66,6 +66,17 @@ def test_trip_assignment(spark):
     assert tuple(assignment.assignment_share(reports, assigned).first()) == (1, 1.0)
 
 
+def test_one_report_of_a_vehicle_counts_at_a_time(spark):
+    # Made-up reports of one bus at one place: id, time of polling, trip, label and vehicle time; the trip named "won" is kept.
+    won, lost = 1, 2
+    rows = [("b", "1", lost, "a", 1), ("a", "2", won, "b", 1), (None, "1", lost, "a", 2), ("z", None, won, "b", 2), ("a", None, lost, "a", 3), ("a", "1", won, "b", 3),
+            ("a", "1", lost, "a", 4), ("a", "1", won, "b", 4), ("a", "1", won, "b", 4), ("a", "1", None, "a", 5), ("a", "1", won, "b", 5)]
+    pings = spark.createDataFrame(rows, "id string, system_time string, trip_id int, label string, t long").selectExpr(
+        "*", "7 route_id", "8 vehicle_id", "20250602 start_date", "10.0D latitude", "10.0D longitude", "timestamp_seconds(t) vehicle_timestamp")
+    stops = spark.createDataFrame([(7, 1, 1, 10.0, 10.0, "x")], "route_id int, stop_id int, sequence int, stop_lat double, stop_lon double, stop_name string")
+    assert [r.trip_id for r in assignment.journeys(pings, stops).collect()] == [won] * 5
+
+
 def test_likely_routes(spark):
     stops = spark.createDataFrame([(1, 10.0, 10.0), (1, 10.0, 10.01), (2, 10.0, 10.01), (2, 10.0, 10.0101), (3, 50.0, 50.0), (None, 10.0, 10.0)], "route_id int, stop_lat double, stop_lon double")
     rows = [(7, 1, 99, t, 10.0, 10.0) for t in (1, 1, 2)] + [(7, 1, None, 3, 10.0, 10.01), (7, 1, 99, 4, 0.0, 0.0), (8, 1, 99, 1, 10.0, 10.0), (8, 1, 2, 2, 10.0, 10.0), (9, 1, None, 1, 30.0, 30.0)]
